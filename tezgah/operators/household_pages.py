@@ -57,6 +57,7 @@ def listing_rows(payloads: DataFrame) -> DataFrame:
     """
     pages = payloads.where(F.col("kind") == "listing_html").select(
         "seq", "source", "coicop", "keyword", "page", "run_date", "fetched_at", "location",
+        F.col("sku").alias("query_sku"),
         F.from_json(_state_object(_state_script(F.col("body"))), LISTING_SCHEMA)["products"]
         .alias("products"))
     items = pages.select("*", F.posexplode("products").alias("item_pos", "p")).drop("products")
@@ -71,7 +72,7 @@ def listing_rows(payloads: DataFrame) -> DataFrame:
         blank_to_null(strip(F.col("p.category.name"))).alias("category"),
         price.alias("price"),
         F.when((disc > 0) & (disc < price), disc).alias("discounted_price"),
-        F.col("run_date").alias("date"), "fetched_at", "location")
+        F.col("run_date").alias("date"), "fetched_at", "location", "query_sku")
     return out.where((F.coalesce(F.col("sku"), F.lit("")) != "")
                      & (F.coalesce(F.col("model"), F.lit("")) != "")
                      & (F.coalesce(F.col("brand"), F.lit("")) != "")
@@ -106,10 +107,12 @@ def tracked_slot_details(basket: DataFrame, source: str) -> DataFrame:
     """Per (keyword, sku) tracked at ``source``, the brand, model and coicop of
     its last slot by (entry_pos, slot). NULL source means the marketplace."""
     slots = basket.where(F.coalesce(F.col("source"), F.lit("carsim")) == source)
-    last = F.max_by(F.struct("brand", "model", "coicop"), F.struct("entry_pos", "slot"))
+    last = F.max_by(F.struct("brand", "model", "coicop", "entry_pos", "slot"),
+                    F.struct("entry_pos", "slot"))
     return slots.groupBy("keyword", "sku").agg(last.alias("s")).select(
         "keyword", "sku", F.col("s.brand").alias("brand"), F.col("s.model").alias("model"),
-        F.col("s.coicop").alias("coicop"))
+        F.col("s.coicop").alias("coicop"), F.col("s.entry_pos").alias("entry_pos"),
+        F.col("s.slot").alias("slot"))
 
 
 def price_checks(payloads: DataFrame, basket: DataFrame) -> DataFrame:
@@ -128,7 +131,8 @@ def price_checks(payloads: DataFrame, basket: DataFrame) -> DataFrame:
     slots = tracked_slot_details(basket, "evdekor")
     joined = checks.join(slots, ["keyword", "sku"], "inner")
     return joined.select("seq", "source", "sku", "coicop", "keyword", "brand", "model",
-                         "price", F.col("run_date").alias("date"), "fetched_at")
+                         "price", F.col("run_date").alias("date"), "fetched_at",
+                         "entry_pos", "slot")
 
 
 PRICE_CHECK_COLUMNS = ["seq", "source", "sku", "coicop", "keyword", "brand", "model", "price",
