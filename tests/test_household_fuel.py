@@ -79,3 +79,28 @@ def test_fuel_and_household_loads_are_idempotent(spark, scale):
     assert got.select(*hkeys).distinct().count() == got.count()
     assert got.join(read_table(spark, root, "appliance_prices"), hkeys, "left_semi").count() == 0
     assert hj.ingest_household_tracked(wh, payloads, basket).count() == 0
+
+
+def test_evolution_feeds_each_day_into_the_next(spark):
+    d2 = D + dt.timedelta(days=1)
+    basket = spark.createDataFrame(
+        [(0, "carsim", "c", "kw", 0, "a", "A", "ma"), (0, "carsim", "c", "kw", 1, "b", "B", "mb"),
+         (0, "carsim", "c", "kw", 2, "c", "C", "mc")],
+        "entry_pos int, source string, coicop string, keyword string, slot int, sku string, "
+        "brand string, model string")
+    prices = spark.createDataFrame(
+        [("carsim", "b", D, Decimal("5")), ("carsim", "x", d2, Decimal("5")),
+         ("carsim", "b", d2, Decimal("5"))],
+        "source string, sku string, date date, price decimal(12,2)")
+    runs = spark.createDataFrame([("m05:carsim:c:kw", D, "success"), ("m05:carsim:c:kw", d2, "partial")],
+                                 "market string, run_date date, status string")
+    cands = spark.createDataFrame(
+        [("c", "kw", D, 1, "b", "B", "mb"), ("c", "kw", D, 2, "x", "X", "mx"),
+         ("c", "kw", D, 3, "a", "A", "ma"), ("c", "kw", d2, 1, "y", "Y", "my")],
+        "coicop string, keyword string, date date, rank int, sku string, brand string, model string")
+    shop = spark.createDataFrame([], "keyword string, rank int, sku string, model string")
+    days = F.array(F.lit(D), F.lit(d2))
+    out = sorted(rows(bk.basket_evolution(basket, prices, runs, cands, shop, days)))
+    # Day 1 heals a to x; day 2 starts from x, b, c and heals c to y.
+    assert out == [(D, 0, 0, "x", True), (D, 0, 1, "b", False), (D, 0, 2, "c", False),
+                   (d2, 0, 0, "x", False), (d2, 0, 1, "b", False), (d2, 0, 2, "y", True)]

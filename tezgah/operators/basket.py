@@ -234,3 +234,89 @@ def heal_basket(basket: DataFrame, prices: DataFrame, runs: DataFrame,
         F.when(hit, F.col("new_brand")).otherwise(F.col("brand")).alias("brand"),
         F.when(hit, F.col("new_model")).otherwise(F.col("model")).alias("model"),
         hit.alias("replaced"))
+
+
+EVOLUTION_SCHEMA = "date date, entry_pos int, slot int, sku string, replaced boolean"
+
+
+def _make_replay():
+    # Built in a function so that Spark ships the code to its Python workers
+    # with the UDF instead of importing this package there.
+    import pandas as pd
+
+    def replay(days: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
+        """Heal one entry day by day; ``days`` has one row per date with
+        ``active``, ``found`` (SKUs with a valid price) and ``cands``
+        (rank-ordered candidates already cut to top_n + number of slots) and
+        ``top_n``; ``slots`` is the entry's starting basket."""
+        out = []
+        if days.empty or slots.empty:
+            return pd.DataFrame(out, columns=["date", "entry_pos", "slot", "sku", "replaced"])
+        entry = int(slots["entry_pos"].iloc[0])
+        basket = {int(r.slot): r.sku for r in slots.sort_values("slot").itertuples()}
+        for day in days.sort_values("date").itertuples():
+            changed = set()
+            if bool(day.active):
+                found = set(day.found if day.found is not None else [])
+                missing = [s for s in sorted(basket) if basket[s] not in found]
+                limit = int(day.top_n) + len(missing)
+                held = set(basket.values())
+                cands = sorted(day.cands if day.cands is not None else [],
+                               key=lambda c: c["rank"])
+                free = [c["sku"] for c in cands if c["rank"] <= limit and c["sku"] not in held]
+                for s, sku in zip(missing, free):
+                    basket[s] = sku
+                    changed.add(s)
+            for s in sorted(basket):
+                out.append((day.date, entry, s, basket[s], s in changed))
+        return pd.DataFrame(out, columns=["date", "entry_pos", "slot", "sku", "replaced"])
+
+    return replay
+
+
+def basket_evolution(basket: DataFrame, prices: DataFrame, runs: DataFrame,
+                     market_candidates: DataFrame, shop_candidates: DataFrame,
+                     days: Column) -> DataFrame:
+    """Replay healing over every day of ``days`` in order, each day's healed
+    basket feeding the next.
+
+    All per-day inputs are joined and aggregated in Spark to one row per
+    (entry, day), restricted to the SKUs an entry can ever hold; only the
+    sequential replay itself runs per entry in a cogrouped pandas function.
+    """
+    ent = entries(basket)
+    nslots = basket.groupBy("entry_pos").agg(F.count("*").alias("nslots"))
+    ent = ent.join(nslots, "entry_pos").withColumn(
+        "top_n", F.when(F.col("source") == SHOP, F.lit(SITEMAP_TOP_N)).otherwise(F.lit(TOP_N)))
+    grid = ent.select("entry_pos", "source", "coicop", "keyword", "top_n", "nslots",
+                      F.explode(days).alias("date"))
+    market = grid.where(F.col("source") == MARKETPLACE).join(
+        market_candidates, ["coicop", "keyword", "date"])
+    shop = grid.where(F.col("source") == SHOP).join(shop_candidates, "keyword")
+    cols = ["entry_pos", "date", "top_n", "nslots", "rank", "sku"]
+    cands = market.select(*cols).unionByName(shop.select(*cols)).where(
+        F.col("rank") <= F.col("top_n") + F.col("nslots"))
+    universe = basket.select("entry_pos", "sku").unionByName(cands.select("entry_pos", "sku")) \
+        .distinct().join(ent.select("entry_pos", "source"), "entry_pos")
+    ok = prices.where(F.col("price") > 0).select("date", "source", "sku").distinct()
+    found = universe.join(ok, ["source", "sku"]).groupBy("entry_pos", "date").agg(
+        F.collect_set("sku").alias("found"))
+    run_key = F.concat_ws(":", F.lit("m05"), "source", "coicop", "keyword")
+    ran = runs.where(F.col("status").isin("success", "partial")).select(
+        F.col("market").alias("run_key"), F.col("run_date").alias("date")).distinct()
+    active = ent.withColumn("run_key", run_key).join(ran, "run_key").select(
+        "entry_pos", "date", F.lit(True).alias("active"))
+    lists = cands.groupBy("entry_pos", "date").agg(
+        F.collect_list(F.struct("rank", "sku")).alias("cands"))
+    per_day = grid.select("entry_pos", "date", "top_n") \
+        .join(active, ["entry_pos", "date"], "left") \
+        .join(found, ["entry_pos", "date"], "left") \
+        .join(lists, ["entry_pos", "date"], "left") \
+        .select("entry_pos", "date", "top_n", F.coalesce("active", F.lit(False)).alias("active"),
+                "found", "cands")
+    # Fresh column identities on both sides, as both derive from the basket.
+    slots = basket.select(F.col("entry_pos").alias("entry_pos"), "slot", "sku")
+    per_day = per_day.select(F.col("entry_pos").alias("entry_pos"), "date", "top_n", "active",
+                             "found", "cands")
+    return per_day.groupBy("entry_pos").cogroup(slots.groupBy("entry_pos")).applyInPandas(
+        _make_replay(), EVOLUTION_SCHEMA)

@@ -165,3 +165,14 @@ def run_append_appliance_prices(spark: SparkSession, root: str) -> DataFrame:
     inserted = wh.append("appliance_prices",
                          loaders.new_appliance_prices(valid, wh.read("appliance_prices")))
     return inserted.select("source", "sku", "date", "brand", "model", "price", "discounted_price")
+
+
+def run_basket_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """The basket in force after each day's healing, over the whole span."""
+    prices = read_table(spark, root, "appliance_prices")
+    basket = _basket(spark, root)
+    listing = _listing(spark, root)
+    sitemap = hp.sitemap_products(read_payloads(spark, root, "sitemap_xml"))
+    return bk.basket_evolution(basket, prices, read_table(spark, root, "scrape_runs"),
+                               bk.ranked_candidates(listing), bk.sitemap_candidates(sitemap, basket),
+                               day_list(prices, "date"))
