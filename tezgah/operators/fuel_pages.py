@@ -8,10 +8,9 @@
 Pages are split into lines with ``split`` + ``posexplode`` and into cells
 with :func:`tezgah.functions.text.table_cells`, all JVM-side. District pages
 meet their site by an equi-join on (city, district). The city table is read
-once per city: a line is matched to a city label by substring, which is
-answered with an equi-join on short text grams followed by the exact
-containment test, so neither side is ever paired with every row of the
-other.
+once per city: a line is matched to a city label by substring with
+:func:`tezgah.operators.textjoin.contains_join`, so neither side is ever
+paired with every row of the other.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.functions.text import PUMP_NUMBER, place_fold, pump_price, strip, table_cells
+from tezgah.operators.textjoin import contains_join
 from tezgah.schemas import MONEY
 
 # Cell positions of each fuel in the city table line, 0-based.
@@ -38,7 +38,6 @@ LPG_PROVIDER = "denizpetrol"
 
 QUOTE_COLUMNS = ["seq", "provider", "city", "district", "fuel_type", "price", "date"]
 
-_GRAM = 3
 
 
 def ordered_sites(sites: DataFrame) -> DataFrame:
@@ -76,24 +75,8 @@ def city_fuel(payloads: DataFrame, sites: DataFrame) -> DataFrame:
                      F.col("site_order"))
     cities = s.groupBy("city").agg(first.alias("f")).select(
         "city", F.col("f.district").alias("district"), F.col("f.label").alias("label"))
-    cities = cities.where(F.length("label") > 0).select(
-        "city", "district", "label",
-        F.least(F.length("label"), F.lit(_GRAM)).alias("gram_len"),
-        F.substring("label", 1, _GRAM).alias("gram"))
-
-    # Every gram of each line, of each length up to _GRAM: a label occurs in a
-    # line only where the line's gram equals the label's leading gram.
-    grams = body.select(
-        "seq", "line_no",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length("upper_line"), F.lit(1)))).alias("pos"),
-        "upper_line")
-    grams = grams.select(
-        "seq", "line_no", "upper_line",
-        F.inline(F.array(*[F.struct(F.lit(k).alias("gram_len"),
-                                    F.substring("upper_line", F.col("pos"), k).alias("gram"))
-                           for k in range(1, _GRAM + 1)])))
-    hits = grams.join(cities, ["gram_len", "gram"]).where(
-        F.col("upper_line").contains(F.col("label"))) \
+    lines_up = body.select("seq", "line_no", "upper_line")
+    hits = contains_join(lines_up, "upper_line", cities, "label") \
         .groupBy("seq", "city", "district").agg(F.min("line_no").alias("line_no"))
     chosen = hits.join(body, ["seq", "line_no"])
     rows = _fuel_rows(chosen, table_cells(F.col("line")), CITY_TABLE_CELLS)
