@@ -6,9 +6,11 @@ import hashlib
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tezgah.llm.byte_bpe import Codec, encode_documents
+from tezgah.llm.language_id import identify_languages, learn_languages
 from tezgah.llm.packing import pack
 from tezgah.llm.shingle_join import similar_documents
 from tezgah.llm.storage import stored
@@ -23,6 +25,20 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(parts: int) -> Column:
+    """Number of the part of the corpus that a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from a model that never saw a quarter of them."""
+    docs = _table(spark, tables_dir, "documents")
+    model = learn_languages(docs.where(_fold(4) != 2))
+    return (identify_languages(docs, model)
+            .select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score",
+                    F.size("spans").alias("n_spans")))
+
+
 def run_byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and digest the ids and the decoded bytes."""
     def digest(codec: Codec, ids: np.ndarray) -> tuple:
