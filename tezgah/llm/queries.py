@@ -14,6 +14,9 @@ from tezgah.llm.language_id import identify_languages, learn_languages
 from tezgah.llm.packing import pack
 from tezgah.llm.shingle_join import similar_documents
 from tezgah.llm.storage import stored
+from tezgah.llm.topk import usable
+from tezgah.llm.vantage_trees import nearest_products
+from tezgah.llm.voronoi_join import exact_top_products
 from tezgah.llm.word_bpe import token_pieces
 
 
@@ -58,3 +61,19 @@ def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most 4096 tokens."""
     pieces = token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 4096, 1)
     return pack(stored(pieces, "token-pieces"), 4096)
+
+
+def run_exact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, on components scaled to whole numbers."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    return exact_top_products(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def run_nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty nearest neighbours of every twentieth vector by inner product."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable("embedding"))
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = vectors.where(F.exists("vector", lambda x: x != 0))
+    return nearest_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
