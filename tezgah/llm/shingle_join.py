@@ -134,9 +134,9 @@ def _leading_columns(docs: DataFrame, width: int, percent: int, frequent: Freque
 
 
 def _shingle_table(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles) of the documents in ids.
+    """(doc_id, shingles) of the documents in ids, and of some others.
 
-    A table of hashed ids, bounded by SLOTS rows, spares most others the trip.
+    A table of hashed ids, bounded by SLOTS rows, spares most others the work.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
     slots = ids.select(slot.alias("slot")).distinct()
@@ -147,7 +147,7 @@ def _shingle_table(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "shingles": [shingle_set(t, width).view(np.int64) for t in batch["text"]]})
 
-    return near.mapInPandas(build, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
+    return near.mapInPandas(build, "doc_id long, shingles array<long>")
 
 
 def _candidate_pairs(leads: DataFrame, percent: int) -> DataFrame:
