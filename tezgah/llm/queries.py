@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tezgah.llm.byte_bpe import Codec, encode_documents
 from tezgah.llm.language_id import identify_languages, learn_languages
 from tezgah.llm.packing import pack
+from tezgah.llm.personal_data import KINDS, find_personal_data, learn_personal_data
 from tezgah.llm.shingle_join import similar_documents
 from tezgah.llm.storage import stored
 from tezgah.llm.topk import usable
@@ -52,6 +53,20 @@ def run_byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
                             digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, learn_personal_data(docs))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))
+
+
 def run_shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 80% of their five-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"))
