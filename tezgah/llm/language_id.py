@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE = 4000
@@ -181,29 +181,27 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return Model(languages, weights, uses.T)
 
 
-def identify_languages(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
-    """(doc_id, lang_pred, score, spans) for each row of docs (doc_id, text).
+def language_column(text: str, model: Model, switch: float = SWITCH) -> Column:
+    """Struct (lang_pred, score, spans) for a text column.
 
     lang_pred is the language of most letters and score their share. spans are
     (start, end, lang) in code points, from the first to the last word of each
     run of one language. A text that is null, has no letters or meets a model
     without languages is `und` with score 0 and no spans. Ties go to the language
-    that comes first in the alphabet. Extra columns are ignored.
+    that comes first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for batch in batches:
-            yield _label(batch, known, switch)
+    @F.pandas_udf("lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
+    def label(texts: pd.Series) -> pd.DataFrame:
+        return _label(texts, shared.value, switch)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        label, "doc_id long, lang_pred string, score double, "
-               "spans array<struct<start: int, end: int, lang: string>>")
+    # Spark would run a deterministic function again for each use of its result.
+    return label.asNondeterministic()(text)
 
 
-def _label(batch: pd.DataFrame, model: Model, switch: float) -> pd.DataFrame:
-    texts = [text or "" for text in batch["text"]]
+def _label(column: pd.Series, model: Model, switch: float) -> pd.DataFrame:
+    texts = [text or "" for text in column]
     starts, ends, scores, owners = [], [], [], []
     held, base, joined = [], 0, []
 
@@ -231,7 +229,7 @@ def _label(batch: pd.DataFrame, model: Model, switch: float) -> pd.DataFrame:
     start, end, owner = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, ends, owners))
     count = len(model.languages)
     if not count or not len(owner):
-        found = [("und", 0.0, [])] * len(batch)
+        found = [("und", 0.0, [])] * len(texts)
     else:
         lengths = np.bincount(owner, minlength=len(texts))
         labels = best_labels(np.concatenate(scores), lengths, switch)
@@ -245,6 +243,4 @@ def _label(batch: pd.DataFrame, model: Model, switch: float) -> pd.DataFrame:
         total = letters.sum(axis=1)
         found = [(model.languages[k], float(n / t), s) if t else ("und", 0.0, [])
                  for k, n, t, s in zip(letters.argmax(axis=1), letters.max(axis=1), total, spans)]
-    out = pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
-    out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-    return out
+    return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])

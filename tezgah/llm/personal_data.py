@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tezgah.llm.tagger import Tagger
@@ -207,42 +207,52 @@ def _accepted(text: str, proposed: list[Span], base: list[Span]) -> list[Span]:
     return kept
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """(doc_id, base, spans) for each row of docs (doc_id, text).
+def _found(texts: list[str], tagger: Tagger | None) -> tuple[list[list[Span]], list[list[Span]]]:
+    """The spans of the patterns, and all spans, of each text."""
+    base = [pattern_spans(text) for text in texts]
+    if tagger is None:
+        return base, base
+    more = _tagged_spans(texts, tagger)
+    return base, [sorted(b + _accepted(t, m, b), key=lambda s: (KINDS.index(s[0]), s[1])) if m else b
+                  for t, b, m in zip(texts, base, more)]
+
+
+def personal_data_column(text: str, tagger: Tagger | None) -> Column:
+    """Struct (base, spans) for a text column.
 
     Both are arrays of (kind, start, end) in code points, by kind and start:
     those of the patterns alone, and all. Null and empty texts have none.
-    Repeated ids stay apart, extra columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = SparkSession.active().sparkContext.broadcast(tagger)
+    span = "array<struct<kind: string, start: int, end: int>>"
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [text or "" for text in batch["text"]]
-            base = [pattern_spans(text) for text in texts]
-            more = _tagged_spans(texts, shared.value) if shared.value else [[] for _ in texts]
-            every = [sorted(b + _accepted(t, m, b), key=lambda s: (KINDS.index(s[0]), s[1])) if m else b
-                     for t, b, m in zip(texts, base, more)]
-            names = ("kind", "start", "end")
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "base": [[dict(zip(names, s)) for s in spans] for spans in base],
-                                "spans": [[dict(zip(names, s)) for s in spans] for spans in every]})
+    @F.pandas_udf(f"base {span}, spans {span}")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({name: [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in column]
+                             for name, column in zip(("base", "spans"), _found([t or "" for t in texts], shared.value))})
 
-    span = "array<struct<kind: string, start: int, end: int>>"
-    return docs.select("doc_id", "text").mapInPandas(find, f"doc_id long, base {span}, spans {span}")
+    # Spark would run a deterministic function again for each use of its result.
+    return find.asNondeterministic()(text)
 
 
-def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """docs with each span in `text` replaced by its kind in brackets; other columns stay.
+def redacted_column(text: str, tagger: Tagger | None) -> Column:
+    """A text column with each span of personal data replaced by its kind in brackets; null stays null."""
+    shared = SparkSession.active().sparkContext.broadcast(tagger)
 
-    `found` has one row per doc_id, as find_personal_data returns it.
-    """
-    spans = F.array_sort("spans", lambda a, b: a.start - b.start)
-    marked = docs.join(found.select("doc_id", spans.alias("spans")), "doc_id", "left")
-    pieces = F.transform(F.col("spans"), lambda s, i: F.concat(
-        F.substring("text", F.when(i == 0, 1).otherwise(F.get("spans", i - 1).end + 1),
-                    s.start - F.when(i == 0, 0).otherwise(F.get("spans", i - 1).end)),
-        F.lit("["), s.kind, F.lit("]")))
-    rest = F.substring("text", F.element_at("spans", -1).end + 1, F.length("text"))
-    text = F.when(F.size("spans") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col("text"))
-    return marked.withColumn("text", text).select(*docs.columns)
+    @F.pandas_udf("string")
+    def redact(texts: pd.Series) -> pd.Series:
+        filled = [t or "" for t in texts]
+        return pd.Series([t if not s else _replaced(t, s)
+                          for t, s in zip(texts, _found(filled, shared.value)[1])], dtype=object)
+
+    return redact.asNondeterministic()(text)
+
+
+def _replaced(text: str, spans: list[Span]) -> str:
+    """Spans of different kinds may overlap; those that do become one, named after the first."""
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start >= done:
+            parts += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])

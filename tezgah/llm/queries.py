@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tezgah.llm.byte_bpe import Codec, encode_documents
-from tezgah.llm.language_id import identify_languages, learn_languages
+from tezgah.llm.language_id import language_column, learn_languages
+from tezgah.llm.lm_score import score_documents
 from tezgah.llm.packing import pack
-from tezgah.llm.personal_data import KINDS, find_personal_data, learn_personal_data
+from tezgah.llm.personal_data import KINDS, learn_personal_data, personal_data_column
 from tezgah.llm.shingle_join import similar_documents
 from tezgah.llm.storage import stored
 from tezgah.llm.topk import usable
@@ -38,9 +39,9 @@ def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language from a model that never saw a quarter of them."""
     docs = _table(spark, tables_dir, "documents")
     model = learn_languages(docs.where(_fold(4) != 2))
-    return (identify_languages(docs, model)
-            .select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score",
-                    F.size("spans").alias("n_spans")))
+    return (docs.select("doc_id", language_column("text", model).alias("found"))
+            .select("doc_id", (_fold(4) == 2).alias("held_out"), "found.lang_pred", "found.score",
+                    F.size("found.spans").alias("n_spans")))
 
 
 def run_byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,13 +61,21 @@ def _listed(spans: str) -> Column:
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in every document."""
     docs = _table(spark, tables_dir, "documents")
-    found = find_personal_data(docs, learn_personal_data(docs))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+    found = docs.select("doc_id", personal_data_column("text", learn_personal_data(docs)).alias("found"))
+    found = found.select("doc_id", "found.*")
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
 
 
+def run_lm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with word statistics and a recurrent model that never saw a seventh of them."""
+    scored = score_documents(_table(spark, tables_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def run_shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 80% of their five-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"))
