@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -12,36 +12,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KEPT = 300_000
+KEPT = 500_000
 """Words whose ids a task keeps at hand."""
 
+# Byte-level vocabularies write a byte that is no visible character as one of 256, 257 and so on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_VISIBLE = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 
-class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space.
 
-    Such a tokenizer never joins what a blank, tab or line feed separates, so
-    each distinct word needs encoding only once. Control strings inside a text
-    are ordinary text.
-    """
+class _Words(dict):
+    """Ids of each word met so far, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.words = re.compile(r"[^ \t\n]+").findall
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if self._plain(text):
+            letters = text.lower().encode().decode("latin-1").translate(_VISIBLE)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        elif text[-1] in ".," and self._plain(text[:-1]):
+            found = self[word] = self[word[:-1]] + self[word[-1:]]
+            return found
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = np.array(ids, "<u4").tobytes()
+        if len(word) < 50:
+            self[word] = found
+        return found
+
+    @staticmethod
+    def _plain(text: str) -> bool:
+        """Whether a word is letters only and its normal form is its lower case, letter by letter."""
+        return text.isalpha() and (text.isascii() or (
+            unicodedata.is_normalized("NFC", text) and "\u03a3" not in text and len(text.lower()) == len(text)))
+
+
+class WordEncoder:
+    """Encodes texts word by word, for lower-case tokenizers that drop white space.
+
+    Such a tokenizer never joins what white space separates, and keeps letters
+    apart from punctuation, so each distinct word needs encoding only once.
+    Control strings inside a text are ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self.known = _Words(tokenizer_file)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit numbers."""
         if len(self.known) > KEPT:
             self.known.clear()
-        words = self.words(text)
-        new = list({w for w in words if w not in self.known})
-        long = {}
-        if new:
-            for word, done in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                (self.known if len(word) < 50 else long)[word] = np.array(done.ids, "<u4").tobytes()
-        known = {**self.known, **long} if long else self.known
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        words = text.encode("utf-8", "replace").lower().split()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
