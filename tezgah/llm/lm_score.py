@@ -54,6 +54,17 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the words, all those above some count, without ranking the rest."""
+    level = F.floor(F.log2("n") * 8)
+    left, least = limit, None
+    for value, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if words > left:
+            break
+        left, least = left - words, value
+    return counts.where(level >= least) if least is not None else counts.limit(0)
+
+
 def _sequences(docs: DataFrame, known: dict[bytes, int], documents: int) -> np.ndarray:
     """Word numbers of at most SEQUENCES stretches of LENGTH words, chosen by a hash."""
     share = min(1.0, 4 * SEQUENCES / max(1, documents))
@@ -89,7 +100,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == F.lit(END)).select("n").first()
     ends = ends[0] if ends else 0
-    head = (counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(HEAD)).toPandas()
+    head = _most_frequent(counts.where(F.col("word") != F.lit(END)), HEAD).orderBy(F.desc("n"), "word").toPandas()
     number = {END: 0} | {bytes(w): k for k, w in enumerate(head["word"], 1)}
     seen = np.array([ends, *head["n"], 0], np.int64)
     frequent = np.zeros(WORDS)
