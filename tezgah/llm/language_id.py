@@ -26,6 +26,8 @@ SWITCH = 12.0
 """What changing the language costs, in units of log probability."""
 BLOCK = 1 << 20
 """Characters looked at together; a word across the border of two blocks counts as two."""
+SLICE = 4 << 20
+"""Characters of texts labelled together, about."""
 SCRIPTS = ("LATIN", "CYRILLIC", "GREEK", "ARABIC", "HEBREW", "DEVANAGARI", "BENGALI", "THAI",
            "HANGUL", "HIRAGANA", "KATAKANA", "CJK", "ARMENIAN", "GEORGIAN", "ETHIOPIC", "TAMIL")
 
@@ -194,7 +196,11 @@ def language_column(text: str, model: Model, switch: float = SWITCH) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
-        return _label(texts, shared.value, switch)
+        # Texts of similar length go together, a bounded number of characters at a time.
+        lengths = texts.str.len().fillna(0).sort_values(kind="stable")
+        slices = (lengths.cumsum() // SLICE).to_numpy()
+        parts = [_label(texts[rows.index], shared.value, switch) for _, rows in lengths.groupby(slices)]
+        return pd.concat(parts).reindex(texts.index) if parts else _label(texts, shared.value, switch)
 
     # Spark would run a deterministic function again for each use of its result.
     return label.asNondeterministic()(text)
@@ -243,4 +249,4 @@ def _label(column: pd.Series, model: Model, switch: float) -> pd.DataFrame:
         total = letters.sum(axis=1)
         found = [(model.languages[k], float(n / t), s) if t else ("und", 0.0, [])
                  for k, n, t, s in zip(letters.argmax(axis=1), letters.max(axis=1), total, spans)]
-    return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
+    return pd.DataFrame(found, columns=["lang_pred", "score", "spans"], index=column.index)
