@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tezgah.llm.storage import expect_long_texts
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 50_000
 OVERLAP = 2_000
@@ -85,6 +87,7 @@ def encode_documents(docs: DataFrame, rank_file: str, finish: Finish = _ids_only
     empty texts have no ids. Control strings of chat formats are ordinary text.
     Rows with repeated or null ids stay apart, and extra columns are ignored.
     """
+    expect_long_texts(docs.sparkSession)
     names = ["doc_id", *(c.split()[0] for c in columns.split(","))]
     schema = f"doc_id long, {columns}"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tezgah.llm.storage import expect_long_texts
+
 SAMPLE = 4000
 """Labelled documents, about, that each language is learned from."""
 TABLE_BITS = 15
@@ -147,6 +149,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 
     Rows without text or language are ignored. Without any rows the model knows no language.
     """
+    expect_long_texts(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = rows.groupBy("lang").count().collect()
     if not sizes:
@@ -192,7 +195,9 @@ def language_column(text: str, model: Model, switch: float = SWITCH) -> Column:
     without languages is `und` with score 0 and no spans. Ties go to the language
     that comes first in the alphabet.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    expect_long_texts(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
     def label(texts: pd.Series) -> pd.DataFrame:

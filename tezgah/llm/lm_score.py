@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.llm.recurrent import SPAN, WORDS, RecurrentModel
-from tezgah.llm.storage import stored
+from tezgah.llm.storage import expect_long_texts, stored
 
 HEAD = 200_000
 """Most frequent words whose counts every task has at hand."""
@@ -95,6 +95,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     is known and the recurrent model is untrained.
     """
     spark = docs.sparkSession
+    expect_long_texts(spark)
     learn = docs.where(training)
     counts = stored(count_words(learn), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

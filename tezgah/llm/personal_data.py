@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tezgah.llm.storage import expect_long_texts
 from tezgah.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -134,6 +135,7 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
                     rows.append((part, spans[0][0] if spans else "none"))
             yield pd.DataFrame(rows, columns=["part", "kind"])
 
+    expect_long_texts(docs.sparkSession)
     order = Window.partitionBy("kind").orderBy(F.xxhash64("part"), "part")
     near = docs.select("text").where(F.col("text").rlike("[0-9@]"))
     rows = (near.mapInPandas(cut, "part string, kind string").distinct()
@@ -223,6 +225,7 @@ def personal_data_column(text: str, tagger: Tagger | None) -> Column:
     Both are arrays of (kind, start, end) in code points, by kind and start:
     those of the patterns alone, and all. Null and empty texts have none.
     """
+    expect_long_texts(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(tagger)
     span = "array<struct<kind: string, start: int, end: int>>"
 
@@ -237,6 +240,7 @@ def personal_data_column(text: str, tagger: Tagger | None) -> Column:
 
 def redacted_column(text: str, tagger: Tagger | None) -> Column:
     """A text column with each span of personal data replaced by its kind in brackets; null stays null."""
+    expect_long_texts(SparkSession.active())
     shared = SparkSession.active().sparkContext.broadcast(tagger)
 
     @F.pandas_udf("string")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tezgah.llm.components import connected_components
 from tezgah.llm.shingles import shingle_set
-from tezgah.llm.storage import stored
+from tezgah.llm.storage import expect_long_texts, stored
 
 FREQUENT = 64
 """Documents that hold a shingle before it counts as frequent."""
@@ -254,6 +254,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links with nothing and has a null component. Repeated ids count as one
     document. Extra columns are ignored.
     """
+    expect_long_texts(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = frequent_shingles(docs, width)
     table = stored(_leading_columns(docs, width, percent, frequent), "leading-columns")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tezgah.session import fresh_dir
 
@@ -17,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{fresh_dir(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def expect_long_texts(spark: SparkSession, rows: int = 2000) -> None:
+    """Have the session hand Python workers fewer rows at a time, so that a batch of long texts fits."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tezgah.llm.storage import expect_long_texts
+
 KEPT = 500_000
 """Words whose ids a task keeps at hand."""
 
@@ -79,6 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ids as `ids`. Null and empty texts give one piece with the end id alone.
     Extra columns are ignored; rows with repeated ids stay apart.
     """
+    expect_long_texts(docs.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     end = np.array([end_id], "<u4")
 
