@@ -28,7 +28,7 @@ SWITCH = 12.0
 """What changing the language costs, in units of log probability."""
 BLOCK = 1 << 20
 """Characters looked at together; a word across the border of two blocks counts as two."""
-SLICE = 4 << 20
+SLICE = 2 << 20
 """Characters of texts labelled together, about."""
 SCRIPTS = ("LATIN", "CYRILLIC", "GREEK", "ARABIC", "HEBREW", "DEVANAGARI", "BENGALI", "THAI",
            "HANGUL", "HIRAGANA", "KATAKANA", "CJK", "ARMENIAN", "GEORGIAN", "ETHIOPIC", "TAMIL")

@@ -176,8 +176,8 @@ def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     if not windows:
         return found
     stacked = np.array(windows)
-    score = np.concatenate([tagger.emissions(stacked[i:i + 4096].T).transpose(1, 0, 2)
-                            for i in range(0, len(stacked), 4096)])
+    score = np.concatenate([tagger.emissions(stacked[i:i + 1024].T).transpose(1, 0, 2)
+                            for i in range(0, len(stacked), 1024)])
     trust = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None].astype(np.float32)
     for number, start, end, first, last in places:
         total = np.zeros((STRIDE * (last - first - 1) + WINDOW, score.shape[2]), np.float32)

@@ -80,7 +80,7 @@ def frequent_shingles(docs: DataFrame, width: int, at_least: int = FREQUENT) ->
                 if len(found):
                     held.append(found)
                     size += len(found)
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield pack(held)
                     held, size = [], 0
         if held:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tezgah.llm.storage import expect_long_texts
 
-KEPT = 500_000
+KEPT = 300_000
 """Words whose ids a task keeps at hand."""
 
 # Byte-level vocabularies write a byte that is no visible character as one of 256, 257 and so on.
