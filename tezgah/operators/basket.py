@@ -140,8 +140,7 @@ def ranked_candidates(listing: DataFrame, per_brand: int = PER_BRAND) -> DataFra
     """Discovery ranking of best-seller rows per (coicop, keyword, date),
     without a length cap: pages 0-2 up to the first page without rows,
     relevant rows only, first row per SKU, at most ``per_brand`` per brand."""
-    rows = listing.where((F.col("source") == MARKETPLACE)
-                         & F.col("page").between(0, DISCOVERY_PAGES - 1))
+    rows = listing.where(F.col("page").between(0, DISCOVERY_PAGES - 1))
     group = ["coicop", "keyword", "date"]
     present = rows.groupBy(*group).agg(F.collect_set("page").alias("pages"))
     cutoff = F.lit(DISCOVERY_PAGES)

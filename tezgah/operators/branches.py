@@ -42,13 +42,12 @@ def nearest_branches(payloads: DataFrame, aliases: DataFrame) -> DataFrame:
     return discover_branches(payloads, aliases).select("city", "chain", "depot_id")
 
 
-def resolve_depots(payloads: DataFrame, aliases: DataFrame,
-                   pinned: DataFrame | None = None) -> DataFrame:
-    """Branch ids to query per city and chain: a pinned branch where one is
-    configured (``pinned``: city, chain, depot_id), else the nearest one."""
-    near = nearest_branches(payloads, aliases).withColumn("pinned", F.lit(False))
-    if pinned is None:
-        return near
-    pins = pinned.select("city", "chain", "depot_id").withColumn("pinned", F.lit(True))
-    rest = near.join(pins.select("city", "chain"), ["city", "chain"], "left_anti")
-    return pins.unionByName(rest)
+def resolve_depots(payloads: DataFrame, aliases: DataFrame, pinned: DataFrame) -> DataFrame:
+    """Branch ids to query per city and chain, decided for each city as a whole.
+
+    A city with any row in ``pinned`` (city, market, depot_id) uses its pins
+    alone, and only those with an id; every other city its nearest branches.
+    """
+    pins = pinned.where(~is_blank(F.col("depot_id"))).select("city", F.col("market").alias("chain"), "depot_id")
+    near = nearest_branches(payloads, aliases).join(pinned.select("city").distinct(), "city", "left_anti")
+    return pins.unionByName(near)

@@ -15,7 +15,7 @@ paired with every row of the other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tezgah.functions.text import PUMP_NUMBER, place_fold, pump_price, strip, table_cells
@@ -42,7 +42,10 @@ QUOTE_COLUMNS = ["seq", "provider", "city", "district", "fuel_type", "price", "d
 
 def ordered_sites(sites: DataFrame) -> DataFrame:
     """Fuel sites with ``site_order``, their position in the configured list."""
-    return sites.withColumn("site_order", F.monotonically_increasing_id())
+    file, row = F.input_file_name(), F.monotonically_increasing_id()
+    placed = sites.withColumn("_place", F.struct(file.alias("file"), row.alias("row")))
+    # One row per place: the list is small, so one task can number it.
+    return placed.withColumn("site_order", F.row_number().over(Window.orderBy("_place"))).drop("_place")
 
 
 def _lines(pages: DataFrame) -> DataFrame:

@@ -110,11 +110,12 @@ def expected_skus(basket: DataFrame) -> DataFrame:
     return last.select("source", "sku", "v.keyword", "v.brand", "v.model")
 
 
-def missing_skus(basket: DataFrame, prices: DataFrame) -> DataFrame:
-    """Expected SKUs without a price row of the same source on each day of
-    ``prices``; ``label`` names the item for the report."""
+def missing_skus(basket: DataFrame, prices: DataFrame, days: Column | None = None) -> DataFrame:
+    """Expected SKUs without a price row of the same source on each of ``days``
+    (an array of dates; by default the days of ``prices``); ``label`` names
+    the item for the report."""
     exp = expected_skus(basket)
-    days = day_list(prices, "date")
+    days = day_list(prices, "date") if days is None else days
     grid = exp.select("*", F.explode(days).alias("date"))
     seen = prices.select("date", "source", "sku").distinct()
     missing = grid.join(seen, ["date", "source", "sku"], "left_anti")
@@ -221,7 +222,7 @@ def module_health(snapshots: DataFrame, products: DataFrame, runs: DataFrame,
 
     failed = runs_without_success(runs).groupBy(F.col("run_date").alias("date")).agg(
         F.sort_array(F.collect_list("run_key")).alias("_missing"))
-    miss_sku = missing_skus(basket, appliances).groupBy("date").agg(
+    miss_sku = missing_skus(basket, appliances, day_list(days, "date")).groupBy("date").agg(
         F.sort_array(F.collect_list("label")).alias("_missing"))
     miss_fuel = missing_fuel_cells(sites, fuel).groupBy("date").agg(
         F.sort_array(F.collect_list("label")).alias("_missing"))

@@ -89,19 +89,29 @@ def run_discover_from_sitemap(spark: SparkSession, root: str) -> DataFrame:
     return bk.discover_from_sitemap(sitemap, _basket(spark, root))
 
 
-def basket_discovery_marketplace(listing: DataFrame, basket: DataFrame) -> DataFrame:
-    """A fresh basket per marketplace entry from its latest day's pages."""
-    ent = bk.entries(basket).where(F.col("source") == bk.MARKETPLACE).select("coicop", "keyword")
-    rows = listing.where(F.col("source") == bk.MARKETPLACE).join(ent, ["coicop", "keyword"])
-    latest = rows.groupBy("coicop", "keyword").agg(F.max("date").alias("date"))
-    rows = rows.join(latest, ["coicop", "keyword", "date"])
+def marketplace_candidates(listing: DataFrame) -> DataFrame:
+    """Ranked candidates from the marketplace's own best-seller pages."""
+    return bk.ranked_candidates(listing.where(F.col("source") == bk.MARKETPLACE))
+
+
+def basket_discovery_marketplace(payloads: DataFrame, basket: DataFrame) -> DataFrame:
+    """A fresh basket per marketplace entry from the search pages of its latest day.
+
+    That day counts even if none of its pages holds a valid price.
+    """
+    ent = bk.entries(basket).where(F.col("source") == bk.MARKETPLACE).select("coicop", "keyword").distinct()
+    pages = payloads.where((F.col("kind") == "listing_html") & (F.col("source") == bk.MARKETPLACE)
+                           & F.col("page").isNotNull())
+    latest = pages.join(ent, ["coicop", "keyword"]).groupBy("coicop", "keyword").agg(
+        F.max("run_date").alias("date"))
+    rows = hp.listing_rows(pages).join(latest, ["coicop", "keyword", "date"])
     return bk.discover_basket(rows).select("coicop", "keyword", "rank", "sku", "brand", "model")
 
 
 def run_basket_discovery_marketplace(spark: SparkSession, root: str) -> DataFrame:
     """The new marketplace basket, written as a new table version."""
     wh = Warehouse(spark, root, fresh_dir(spark, "warehouse"))
-    fresh = basket_discovery_marketplace(_listing(spark, root), _basket(spark, root))
+    fresh = basket_discovery_marketplace(read_payloads(spark, root, "listing_html"), _basket(spark, root))
     return wh.replace("discovered_basket", fresh)
 
 
@@ -110,7 +120,7 @@ def heal_on(spark: SparkSession, root: str, basket: DataFrame, day) -> DataFrame
     sitemap = hp.sitemap_products(read_payloads(spark, root, "sitemap_xml"))
     return bk.heal_basket(basket, read_table(spark, root, "appliance_prices"),
                           read_table(spark, root, "scrape_runs"),
-                          bk.ranked_candidates(listing), bk.sitemap_candidates(sitemap, basket),
+                          marketplace_candidates(listing), bk.sitemap_candidates(sitemap, basket),
                           day)
 
 
@@ -126,7 +136,8 @@ def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFra
     """Load tracked-basket prices; returns the inserted rows.
 
     Rejected prices go to ``quarantine_appliances``; one run log row per
-    basket entry and day is appended to ``scrape_runs``.
+    basket entry and day is appended to ``scrape_runs``. The basket, healed on
+    the last collected day, becomes the version that the next load tracks.
     """
     listing = hp.listing_rows(payloads)
     checks = hp.price_checks(payloads, basket)
@@ -142,6 +153,14 @@ def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFra
         .join(ent, ["source", "coicop", "keyword"])
     wh.append("scrape_runs", runlog.as_scrape_runs(runlog.household_runs(
         pages, checked.select("entry_pos", "date", "valid"))))
+    last = payloads.where(F.col("kind").isin("listing_html", "price_check_json")).agg(F.max("run_date")).first()[0]
+    if last is not None:
+        sitemap = hp.sitemap_products(payloads.where(F.col("kind") == "sitemap_xml"))
+        healed = bk.heal_basket(basket, wh.read("appliance_prices"), wh.read("scrape_runs"),
+                                marketplace_candidates(listing), bk.sitemap_candidates(sitemap, basket), last)
+        kept = basket.select("entry_pos", "slot", "source", "coicop", "keyword")
+        wh.replace("basket_slots", kept.join(healed.select("entry_pos", "slot", "sku", "brand", "model"),
+                                             ["entry_pos", "slot"]))
     return inserted.select("source", "sku", "date", "coicop_code", "brand", "model", "category",
                            "price", "discounted_price")
 
@@ -174,5 +193,5 @@ def run_basket_evolution(spark: SparkSession, root: str) -> DataFrame:
     listing = _listing(spark, root)
     sitemap = hp.sitemap_products(read_payloads(spark, root, "sitemap_xml"))
     return bk.basket_evolution(basket, prices, read_table(spark, root, "scrape_runs"),
-                               bk.ranked_candidates(listing), bk.sitemap_candidates(sitemap, basket),
+                               marketplace_candidates(listing), bk.sitemap_candidates(sitemap, basket),
                                day_list(prices, "date"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tezgah.operators import archive, branches, history, names, offers, runlog
 from tezgah.operators import basket as bk
 from tezgah.operators import household_pages as hp
+from tezgah.operators.health import FUEL_TYPES
 from tezgah.plans import fuel_jobs, grocery_jobs, household_jobs
 from tezgah.plans.history_reports import RETENTION_DAYS, default_as_of
 from tezgah.session import fresh_dir
@@ -45,8 +46,8 @@ def run_nearest_branches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_resolve_depots(spark: SparkSession, root: str) -> DataFrame:
-    """Branch ids per city and chain; no branch is pinned in the stored tables."""
-    return branches.resolve_depots(*_depots(spark, root))
+    """Branch ids to query per city and chain."""
+    return branches.resolve_depots(*_depots(spark, root), read_table(spark, root, "pinned_branches"))
 
 
 def attempt_runs(payloads: DataFrame, aliases: DataFrame, basket: DataFrame,
@@ -108,17 +109,22 @@ def dry_run_preview(payloads: DataFrame, aliases: DataFrame, basket: DataFrame,
     h = bk.validate_appliances(household_jobs.tracked_rows(listing, checks, basket)).where("valid")
     ent = bk.entries(basket).select("entry_pos", F.concat_ws(
         ":", F.lit("m05"), "source", "coicop", "keyword").alias("run_key"))
+    h = offers.first_by(h.select("source", "sku", "date", "entry_pos", "slot", "seq", "item_pos", "price"),
+                        ["source", "sku", "date"], ["entry_pos", "slot", "seq", "item_pos"])
     h = h.join(ent, "entry_pos").select(
         "run_key", F.col("date").alias("run_date"),
         F.concat_ws(" ", "sku", F.col("price").cast("decimal(12,2)").cast("string")).alias("text"),
         F.struct("seq", "item_pos", F.lit(0).alias("depot_pos")).alias("o"),
         F.lit(PREVIEW_ROWS).alias("n"))
     q = fuel_jobs.ordered_quotes(payloads, sites)
+    q = offers.first_by(q.select("provider", "city", "fuel_type", "date", "seq", "site_order", "price"),
+                        ["provider", "city", "fuel_type", "date"], ["seq", "site_order"])
     f = q.select(F.concat(F.lit("m07:"), "provider").alias("run_key"), F.col("date").alias("run_date"),
                  F.concat_ws(" ", F.concat_ws("/", "city", "fuel_type"),
                              F.col("price").cast("decimal(8,3)").cast("string")).alias("text"),
                  F.struct("seq", F.col("site_order").cast("int").alias("item_pos"),
-                          F.lit(0).alias("depot_pos")).alias("o"),
+                          F.array_position(F.array(*map(F.lit, FUEL_TYPES)), F.col("fuel_type"))
+                          .cast("int").alias("depot_pos")).alias("o"),
                  F.lit(PREVIEW_FUEL_ROWS).alias("n"))
     rows = g.unionByName(h).unionByName(f)
     w = Window.partitionBy("run_key", "run_date").orderBy("o")
@@ -172,6 +178,17 @@ def retention_archive_purge(wh: Warehouse, archive_root: str, as_of=None,
     return spark.createDataFrame([tuple(r) for r in removed], "month_start date, rows_removed bigint")
 
 
+def run_apply_retention(spark: SparkSession, root: str, as_of=None,
+                        days: int = RETENTION_DAYS) -> DataFrame:
+    """The snapshot fact after its expired months were archived and removed.
+
+    The removed rows per month are stored as ``retention_counts``.
+    """
+    wh = Warehouse(spark, root, fresh_dir(spark, "warehouse"))
+    wh.append("retention_counts", retention_archive_purge(wh, f"{wh.root}/archive", as_of, days))
+    return wh.read("price_snapshots")
+
+
 def run_retention_archive_purge(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root, fresh_dir(spark, "warehouse"))
     return retention_archive_purge(wh, f"{wh.root}/archive")

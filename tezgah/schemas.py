@@ -55,6 +55,7 @@ TABLE_SCHEMAS = {
         "city string, district string, city_label string, district_slug string, "
         "lpg_slug string, province_code string, county_name string"),
     "chain_aliases": _schema("alias string, market string"),
+    "pinned_branches": _schema("city string, market string, depot_id string, name string"),
 }
 
 # The date column each fact is partitioned and range-scanned by.

@@ -8,7 +8,6 @@ it gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,11 +59,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder for one job run."""
-    base = shared_dir(spark)
-    path = f"{base}/tezgah/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder below the shared folder for one job run; writers create it."""
+    return f"{shared_dir(spark)}/tezgah/{name}-{uuid.uuid4().hex[:12]}"

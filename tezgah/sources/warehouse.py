@@ -2,10 +2,12 @@
 
 The given tables (``base``) are never modified. Appends to a fact go to new
 batch folders below ``root``; a fact is read as the base table plus every
-appended batch. A dimension that is rewritten gets a new version folder and a
-one-line pointer to it, so readers always see a complete version and a
-failed rewrite leaves the previous one in force. ``root`` must be shared
-storage on a cluster (see :func:`tezgah.session.fresh_dir`).
+appended batch. A table that is rewritten gets a new version folder, then a new
+numbered pointer that names the version and the batches it already holds. The
+highest number counts, so readers always see a complete version and a failed
+rewrite leaves the previous one in force. Rewrites of one table must not run at
+the same time. ``root`` must be shared storage on a cluster (see
+:func:`tezgah.session.fresh_dir`).
 """
 
 from __future__ import annotations
@@ -13,13 +15,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tezgah.schemas import TABLE_SCHEMAS
 from tezgah.sources.tables import read_table
 
 
+POINTER = "number long, path string, batches array<string>"
+
+
 def _exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema
@@ -40,31 +45,37 @@ class Warehouse:
     def _pointer(self, name: str) -> str:
         return f"{self.root}/{name}/current"
 
-    def current_version(self, name: str) -> str | None:
-        if not _exists(self.spark, self._pointer(name), "text"):
+    def _current(self, name: str) -> Row | None:
+        """The pointer in force: number, path and the batches that path holds."""
+        if not _exists(self.spark, f"{self._pointer(name)}/*"):
             return None
-        row = self.spark.read.text(self._pointer(name)).first()
-        return row[0] if row else None
+        return self.spark.read.schema(POINTER).parquet(f"{self._pointer(name)}/*").orderBy(F.desc("number")).first()
+
+    def current_version(self, name: str) -> str | None:
+        current = self._current(name)
+        return current.path if current else None
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands: its current version or base, plus appended batches."""
         schema = TABLE_SCHEMAS.get(name)
-        version = self.current_version(name)
-        if version is not None:
-            df = self.spark.read.parquet(version)
+        current = self._current(name)
+        if current is not None:
+            df = self.spark.read.parquet(current.path)
         else:
             df = read_table(self.spark, self.base, name)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         if _exists(self.spark, self._batches(name)):
-            added = self.spark.read.parquet(self._batches(name)).select(*df.columns)
-            df = df.unionByName(added)
+            added = self.spark.read.parquet(self._batches(name))
+            if current is not None:
+                added = added.where(~F.col("batch").isin(current.batches))
+            df = df.unionByName(added.select(*df.columns))
         return df
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new batch of ``name``; returns the written rows,
         read back, so later reads do not recompute them."""
-        path = f"{self._batches(name)}/batch={uuid.uuid4().hex}"
+        path = f"{self._batches(name)}/batch=b{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -73,9 +84,14 @@ class Warehouse:
         return self.append(name, rows)
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
-        """Write a new complete version of ``name`` and make it current."""
+        """Write a new complete version of ``name``, made from all its rows so far, and make it current."""
+        held = []
+        if _exists(self.spark, self._batches(name)):
+            held = [r[0] for r in self.spark.read.parquet(self._batches(name)).select("batch").distinct().collect()]
+        current = self._current(name)
+        number = current.number + 1 if current else 1
         path = f"{self.root}/{name}/version={uuid.uuid4().hex}"
         table.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(path,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer(name))
+        self.spark.createDataFrame([(number, path, held)], POINTER).coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{self._pointer(name)}/{number:09d}")
         return self.spark.read.parquet(path)
