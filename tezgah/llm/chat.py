@@ -61,10 +61,11 @@ def leaf_paths(messages: DataFrame, keep: int | None = 1) -> DataFrame:
     while 2 ** (len(steps) - 1) <= count and not step.where("above is not null").isEmpty():
         up = step.select("tree", F.col("node").alias("above"), F.col("above").alias("next"),
                          F.col("score").alias("more"), F.col("length").alias("further"))
-        step = stored(step.join(up, ["tree", "above"], "left").select(
-            "tree", "node", F.col("next").alias("above"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")), "replies")
+        # Messages whose path has reached its root stay as they are.
+        further = step.where("above is not null").join(up, ["tree", "above"]).select(
+            "tree", "node", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("further")).alias("length"))
+        step = stored(further.unionByName(step.where("above is null")), "replies")
         steps.append(step.select("tree", "node", "above"))
     rooted = step.where("above is null")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), "leaf")
