@@ -2,6 +2,7 @@
 and the archive and retention runs repeated."""
 
 import json
+import random
 import tempfile
 
 import pytest
@@ -58,6 +59,25 @@ def test_best_name_match_equals_scan(spark, scale):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_candidates_hold_every_match_and_little_else(spark):
+    """Made-up titles, some of them edited copies of others."""
+    rng = random.Random(5)
+    titles = ["".join(rng.choices("abcdefgh ", k=rng.randint(1, 30))).strip() for _ in range(150)]
+    for t in titles[:100]:
+        t = list(t)
+        for _ in range(rng.randint(0, 5)):
+            t.insert(rng.randint(0, len(t)), rng.choice("abc"))
+            del t[rng.randrange(len(t))]
+        titles.append("".join(t))
+    listed = [(f"m{i % 2}", t) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(listed, "market string, title string")
+    for threshold in (70, 85, 100):
+        want = {(a, b) for m, a in listed for n, b in listed if m != n and a and b
+                and 200 * names.lcs_length(a, b) >= threshold * (len(a) + len(b))}
+        assert {(r[0], r[1]) for r in names.matching_titles(df, threshold).collect()} == want
+    assert names.candidate_titles(df).count() < len(titles) ** 2 / 20
+
+
 def test_title_example():
     a = " ".join(sorted(names.normalize_title("Selpak Tuvalet Kağıdı 32li").split(" ")))
     b = " ".join(sorted(names.normalize_title("SELPAK 32 LI TUVALET KAGIDI").split(" ")))
