@@ -1,8 +1,12 @@
 """Streaming jobs end equal to their batch counterparts and resume cleanly."""
 
+import os
 import tempfile
 
-from conftest import data_dir
+import pytest
+from conftest import data_dir, rows
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tezgah.plans import anomaly_reports as ar
 from tezgah.plans import fuel_jobs as fj
@@ -26,18 +30,36 @@ def test_anomaly_feed_equals_batch_and_resumes(spark):
     assert feeds.read_anomaly_feed(spark, out).count() == want.count()
 
 
-def test_payload_stream_loads_what_the_batch_loads_once(spark):
-    root = data_dir("sf0.001")
+def test_payload_stream_survives_a_stop_before_its_load_counts(spark, monkeypatch):
+    given = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="tezgah-landed-")
+    for name in os.listdir(given):
+        if name != "payloads.parquet":
+            os.symlink(f"{given}/{name}", f"{root}/{name}")
+    payloads = read_payloads(spark, given)
+    middle = payloads.approxQuantile("seq", [0.5], 0.0)[0]
+    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+        payloads.where(part).coalesce(1).write.mode("append").parquet(f"{root}/payloads.parquet")
+
     wh = Warehouse(spark, root, tempfile.mkdtemp(prefix="tezgah-wh-"))
     checkpoint = f"{wh.root}/_checkpoint"
-    feeds.payload_loader(spark, root, wh, checkpoint)
-    feeds.payload_loader(spark, root, wh, checkpoint)
-    facts = feeds.read_loaded_facts(spark, wh)
-    counts = {r[0]: r[1] for r in facts.groupBy("fact").count().collect()}
-    batch_wh = Warehouse(spark, root, tempfile.mkdtemp(prefix="tezgah-wh-"))
-    g = gj.ingest_grocery_day(batch_wh, *gj._inputs(spark, root)).count()
-    h = hj.ingest_household_tracked(batch_wh, read_payloads(spark, root, hj.HOUSEHOLD_KINDS),
-                                    read_table(spark, root, "basket_slots")).count()
-    f = fj.ingest_fuel_day(batch_wh, *fj._inputs(spark, root)).count()
-    assert (counts.get("snapshot", 0), counts.get("appliance", 0), counts.get("fuel", 0)) == (g, h, f)
-    assert facts.select("fact", "key_text").distinct().count() == facts.count()
+    with monkeypatch.context() as patch:
+        def stop(*args):
+            raise RuntimeError("stopped for the test")
+        patch.setattr(Warehouse, "finish", stop)
+        with pytest.raises(StreamingQueryException):
+            feeds.payload_loader(spark, root, wh, checkpoint, max_files=1)
+    assert feeds.read_loaded_facts(wh).isEmpty()
+    feeds.payload_loader(spark, root, wh, checkpoint, max_files=1)
+    feeds.payload_loader(spark, root, wh, checkpoint, max_files=1)
+
+    whole = Warehouse(spark, root, tempfile.mkdtemp(prefix="tezgah-wh-"))
+    load = whole.open_load()
+    gj.ingest_grocery_day(load, *gj._inputs(spark, root))
+    hj.ingest_household_tracked(load, read_payloads(spark, root, hj.HOUSEHOLD_KINDS),
+                                read_table(spark, root, "basket_slots"), heal=False)
+    fj.ingest_fuel_day(load, *fj._inputs(spark, root))
+    load.finish("whole", 0)
+    got = sorted(rows(feeds.read_loaded_facts(wh)))
+    assert got == sorted(rows(feeds.read_loaded_facts(whole))) and got
+    assert {r[0] for r in feeds.read_loaded_runs(wh).select("batch_id").distinct().collect()} == {0, 1}

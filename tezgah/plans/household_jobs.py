@@ -132,12 +132,13 @@ def run_heal_basket(spark: SparkSession, root: str, day=None) -> DataFrame:
     return heal_on(spark, root, _basket(spark, root), day)
 
 
-def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFrame) -> DataFrame:
+def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFrame, heal: bool = True) -> DataFrame:
     """Load tracked-basket prices; returns the inserted rows.
 
     Rejected prices go to ``quarantine_appliances``; one run log row per
     basket entry and day is appended to ``scrape_runs``. The basket, healed on
-    the last collected day, becomes the version that the next load tracks.
+    the last collected day, becomes the version that the next load tracks
+    (unless ``heal`` is false).
     """
     listing = hp.listing_rows(payloads)
     checks = hp.price_checks(payloads, basket)
@@ -153,8 +154,8 @@ def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFra
         .join(ent, ["source", "coicop", "keyword"])
     wh.append("scrape_runs", runlog.as_scrape_runs(runlog.household_runs(
         pages, checked.select("entry_pos", "date", "valid"))))
-    last = payloads.where(F.col("kind").isin("listing_html", "price_check_json")).agg(F.max("run_date")).first()[0]
-    if last is not None:
+    last = heal and payloads.where(F.col("kind").isin(HOUSEHOLD_KINDS)).agg(F.max("run_date")).first()[0]
+    if last:
         sitemap = hp.sitemap_products(payloads.where(F.col("kind") == "sitemap_xml"))
         healed = bk.heal_basket(basket, wh.read("appliance_prices"), wh.read("scrape_runs"),
                                 marketplace_candidates(listing), bk.sitemap_candidates(sitemap, basket), last)

@@ -21,4 +21,4 @@ def run_ingest_incremental_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every fact the landed payloads add, loaded micro-batch by micro-batch."""
     wh = Warehouse(spark, root, fresh_dir(spark, "warehouse"))
     feeds.payload_loader(spark, root, wh, f"{wh.root}/_checkpoint")
-    return feeds.read_loaded_facts(spark, wh)
+    return feeds.read_loaded_facts(wh)

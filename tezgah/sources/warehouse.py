@@ -5,7 +5,9 @@ batch folders below ``root``; a fact is read as the base table plus every
 appended batch. A table that is rewritten gets a new version folder, then a new
 numbered pointer that names the version and the batches it already holds. The
 highest number counts, so readers always see a complete version and a failed
-rewrite leaves the previous one in force. Rewrites of one table must not run at
+rewrite leaves the previous one in force. A load that must count whole or not at
+all appends through its own view (:meth:`Warehouse.open_load`); others see its
+batches once it has finished, never those of a load that broke off. Rewrites of one table must not run at
 the same time. ``root`` must be shared storage on a cluster (see
 :func:`tezgah.session.fresh_dir`).
 """
@@ -23,6 +25,9 @@ from tezgah.sources.tables import read_table
 
 
 POINTER = "number long, path string, batches array<string>"
+LOADS = "load string, stream string, batch_id long"
+DIRECT = "direct"
+"""Load name of batches that count at once."""
 
 
 def _exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -34,10 +39,40 @@ def _exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, base: str, root: str):
+    def __init__(self, spark: SparkSession, base: str, root: str, load: str = DIRECT):
         self.spark = spark
         self.base = base.rstrip("/")
         self.root = root.rstrip("/")
+        self.load = load
+
+    def open_load(self) -> Warehouse:
+        """A view whose appended batches only it sees until :meth:`finish`."""
+        return Warehouse(self.spark, self.base, self.root, f"load-{uuid.uuid4().hex}")
+
+    def finish(self, stream: str, batch_id: int) -> None:
+        """Make this load's batches count, as those of a stream's micro-batch."""
+        self.spark.createDataFrame([(self.load, stream, batch_id)], LOADS).coalesce(1) \
+            .write.mode("errorifexists").parquet(f"{self.root}/finished/{self.load}")
+
+    def finished_loads(self) -> DataFrame:
+        """One row per finished load: its name, stream and micro-batch."""
+        path = f"{self.root}/finished/*"
+        return self.spark.read.schema(LOADS).parquet(path) if _exists(self.spark, path) \
+            else self.spark.createDataFrame([], LOADS)
+
+    def _added(self, name: str) -> DataFrame | None:
+        """Appended batches that count for this view, if there are any."""
+        if not _exists(self.spark, self._batches(name)):
+            return None
+        loads = [r.load for r in self.finished_loads().select("load").collect()]
+        return self.spark.read.parquet(self._batches(name)).where(F.col("load").isin(DIRECT, self.load, *loads))
+
+    def loaded(self, name: str) -> DataFrame:
+        """Rows of a table that finished loads appended, with stream and batch_id."""
+        added = self._added(name)
+        if added is None:
+            return self.read(name).limit(0).withColumns({"stream": F.lit(""), "batch_id": F.lit(0).cast("long")})
+        return added.join(F.broadcast(self.finished_loads()), "load").drop("load", "batch")
 
     def _batches(self, name: str) -> str:
         return f"{self.root}/{name}/batches"
@@ -65,8 +100,8 @@ class Warehouse:
             df = read_table(self.spark, self.base, name)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if _exists(self.spark, self._batches(name)):
-            added = self.spark.read.parquet(self._batches(name))
+        added = self._added(name)
+        if added is not None:
             if current is not None:
                 added = added.where(~F.col("batch").isin(current.batches))
             df = df.unionByName(added.select(*df.columns))
@@ -75,7 +110,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new batch of ``name``; returns the written rows,
         read back, so later reads do not recompute them."""
-        path = f"{self._batches(name)}/batch=b{uuid.uuid4().hex}"
+        path = f"{self._batches(name)}/load={self.load}/batch=b{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -85,9 +120,8 @@ class Warehouse:
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
         """Write a new complete version of ``name``, made from all its rows so far, and make it current."""
-        held = []
-        if _exists(self.spark, self._batches(name)):
-            held = [r[0] for r in self.spark.read.parquet(self._batches(name)).select("batch").distinct().collect()]
+        added = self._added(name)
+        held = [] if added is None else [r[0] for r in added.select("batch").distinct().collect()]
         current = self._current(name)
         number = current.number + 1 if current else 1
         path = f"{self.root}/{name}/version={uuid.uuid4().hex}"

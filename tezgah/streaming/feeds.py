@@ -2,22 +2,23 @@
 
 Both jobs read a stored table as a file stream and do their work in
 ``foreachBatch``, with the stream's checkpoint under the shared folder, so a
-stopped job resumes where it left off. Every write of a micro-batch is
-keyed by the batch id (a folder that a replayed batch overwrites) or is an
-insert-only load, so a batch that runs twice after a failure neither loses
-nor doubles rows.
+stopped job resumes where it left off. A micro-batch either overwrites a folder
+keyed by its id or counts only once its whole load has finished, so a batch that
+runs twice after a failure neither loses nor doubles rows.
 
 * :func:`anomaly_feed` keeps the snapshot rows seen so far and, per
   micro-batch, recomputes the anomaly list of each day the batch touches and
   of the day after (a late row changes both), replacing those days in the
   output (dynamic partition overwrite).
 * :func:`payload_loader` runs the three daily loads on each micro-batch of
-  landed payloads; the insert-only loaders make replays and retried fetches
-  add nothing.
+  landed payloads. What it stored is read back by micro-batch from the tables
+  themselves: :func:`read_loaded_facts` and :func:`read_loaded_runs`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,25 +95,23 @@ def payload_loader(spark: SparkSession, root: str, wh: Warehouse, checkpoint: st
     basket = read_table(spark, root, "basket_slots")
     sites = read_table(spark, root, "fuel_sites")
 
+    name = f"payloads-{uuid.uuid4().hex}"
+
     def batch(payloads: DataFrame, batch_id: int) -> None:
+        stream = next(str(q.id) for q in spark.streams.active if q.name == name)
+        done = wh.finished_loads().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
+        if not done.isEmpty():
+            return  # stopped after its load had finished
+        load = wh.open_load()
         payloads = payloads.persist()
-        g = grocery_jobs.ingest_grocery_day(wh, payloads, aliases)
-        h = household_jobs.ingest_household_tracked(wh, payloads, basket)
-        f = fuel_jobs.ingest_fuel_day(wh, payloads, sites)
-        facts = g.select(F.lit("snapshot").alias("fact"),
-                         _key_text("market", "market_sku", "snapshot_date", "location")
-                         .alias("key_text"), F.col("price").cast("decimal(12,3)").alias("price"))
-        facts = facts.unionByName(h.select(
-            F.lit("appliance").alias("fact"), _key_text("source", "sku", "date").alias("key_text"),
-            F.col("price").cast("decimal(12,3)").alias("price")))
-        facts = facts.unionByName(f.select(
-            F.lit("fuel").alias("fact"),
-            _key_text("provider", "city", "fuel_type", "date").alias("key_text"),
-            F.col("price").cast("decimal(12,3)").alias("price")))
-        facts.write.mode("overwrite").parquet(f"{wh.root}/stream_facts/batch={batch_id}")
+        grocery_jobs.ingest_grocery_day(load, payloads, aliases)
+        household_jobs.ingest_household_tracked(load, payloads, basket, heal=False)
+        fuel_jobs.ingest_fuel_day(load, payloads, sites)
+        load.finish(stream, batch_id)
         payloads.unpersist()
 
     query = (_stream(spark, root, "payloads", max_files).writeStream
+             .queryName(name)
              .foreachBatch(batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -120,8 +119,17 @@ def payload_loader(spark: SparkSession, root: str, wh: Warehouse, checkpoint: st
     query.awaitTermination()
 
 
-def read_loaded_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    path = f"{wh.root}/stream_facts"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "fact string, key_text string, price decimal(12,3)")
-    return spark.read.parquet(path).select("fact", "key_text", "price")
+def read_loaded_facts(wh: Warehouse) -> DataFrame:
+    """Every fact row that streamed payloads added, as kind, joined key and price."""
+    keys = {"price_snapshots": ("snapshot", ["market", "market_sku", "snapshot_date", "location"]),
+            "appliance_prices": ("appliance", ["source", "sku", "date"]),
+            "fuel_prices": ("fuel", ["provider", "city", "fuel_type", "date"])}
+    facts = [wh.loaded(table).select(F.lit(fact).alias("fact"), _key_text(*cols).alias("key_text"),
+                                     F.col("price").cast("decimal(12,3)").alias("price"))
+             for table, (fact, cols) in keys.items()]
+    return facts[0].unionByName(facts[1]).unionByName(facts[2])
+
+
+def read_loaded_runs(wh: Warehouse) -> DataFrame:
+    """Run log rows of streamed payloads, with the stream and batch_id that wrote them."""
+    return wh.loaded("scrape_runs")
