@@ -48,15 +48,16 @@ def _pct_counts(today: Column, yesterday: Column) -> Column:
     return F.when(yesterday > 0, F.round((t - y) * 100 / y, 1)).cast("decimal(8,1)")
 
 
-def volume_by_day(facts: DataFrame, date_col: str, distinct_keys: list[str] | None = None) -> DataFrame:
-    """Rows per day (or distinct keys per day) over the table's whole date span,
-    with the previous day's figure; empty days count 0."""
+def volume_by_day(facts: DataFrame, date_col: str, distinct_keys: list[str] | None = None,
+                  days: DataFrame | None = None) -> DataFrame:
+    """Rows per day (or distinct keys per day) over ``days`` (by default the table's
+    whole date span), with the previous day's figure; empty days count 0."""
     if distinct_keys:
         counts = facts.groupBy(F.col(date_col).alias("date")).agg(
             F.count_distinct(*[F.col(k) for k in distinct_keys]).alias("n"))
     else:
         counts = facts.groupBy(F.col(date_col).alias("date")).agg(F.count(F.lit(1)).alias("n"))
-    spine = date_spine(facts, date_col)
+    spine = date_spine(facts, date_col) if days is None else days
     prev = counts.select(F.date_add("date", 1).alias("date"), F.col("n").alias("prev_n"))
     out = spine.join(counts, "date", "left").join(prev, "date", "left")
     return out.select("date", F.coalesce("n", F.lit(0)).alias("today"),
@@ -64,12 +65,12 @@ def volume_by_day(facts: DataFrame, date_col: str, distinct_keys: list[str] | No
 
 
 def daily_volume(snapshots: DataFrame, appliances: DataFrame, fuel: DataFrame,
-                 warn_change: float = 0.20) -> DataFrame:
+                 warn_change: float = 0.20, days: DataFrame | None = None) -> DataFrame:
     """Daily counts of each fact against the previous day, with the market
     volume finding: error on an empty day, warning on a move above 20%."""
-    market = volume_by_day(snapshots, "snapshot_date").withColumn("fact", F.lit("market"))
-    appl = volume_by_day(appliances, "date", ["source", "sku"]).withColumn("fact", F.lit("appliance"))
-    fuels = volume_by_day(fuel, "date").withColumn("fact", F.lit("fuel"))
+    market = volume_by_day(snapshots, "snapshot_date", days=days).withColumn("fact", F.lit("market"))
+    appl = volume_by_day(appliances, "date", ["source", "sku"], days).withColumn("fact", F.lit("appliance"))
+    fuels = volume_by_day(fuel, "date", days=days).withColumn("fact", F.lit("fuel"))
     allv = market.unionByName(appl).unionByName(fuels)
     lim = F.lit(str(warn_change)).cast("decimal(6,4)")
     finding = F.when(F.col("fact") != "market", F.lit(None).cast("string")) \
@@ -204,8 +205,9 @@ def _signed_pct(c: Column) -> Column:
 
 def module_health(snapshots: DataFrame, products: DataFrame, runs: DataFrame,
                   appliances: DataFrame, basket: DataFrame, sites: DataFrame,
-                  fuel: DataFrame) -> DataFrame:
-    """One report row per module and day.
+                  fuel: DataFrame, day=None) -> DataFrame:
+    """One report row per module and day, or the three rows of ``day`` alone,
+    which read that day and the one before.
 
     Findings are codes followed by the item they concern: ``empty_day``,
     ``volume_change``, ``run_failed``, ``missing_sku``, ``missing_fuel``,
@@ -213,7 +215,14 @@ def module_health(snapshots: DataFrame, products: DataFrame, runs: DataFrame,
     modules only when items are expected) and suppresses the other findings,
     except missing appliance SKUs. Status is the worst finding.
     """
-    vol = daily_volume(snapshots, appliances, fuel)
+    only = None
+    if day is not None:
+        today = F.lit(str(day)).cast("date")
+        snapshots = snapshots.where(F.col("snapshot_date").between(F.date_sub(today, 1), today))
+        appliances, fuel = (df.where(F.col("date").between(F.date_sub(today, 1), today)) for df in (appliances, fuel))
+        runs = runs.where(F.col("run_date") == today)
+        only = runs.sparkSession.range(1).select(today.alias("date"))
+    vol = daily_volume(snapshots, appliances, fuel, days=only)
     days = vol.select("date").distinct()
 
     # One number each from the configuration-sized basket and site tables.
@@ -288,6 +297,28 @@ def module_health(snapshots: DataFrame, products: DataFrame, runs: DataFrame,
     return market.unionByName(appl).unionByName(fuels)
 
 
+def findings(reports: DataFrame) -> DataFrame:
+    """One row per finding of the module reports."""
+    def finding(severity, kind, identifier=None, change=None):
+        return F.struct(severity.alias("severity"), F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"),
+                        (F.lit(None) if identifier is None else identifier).cast("string").alias("identifier"),
+                        (F.lit(None) if change is None else change).cast("decimal(8,1)").alias("change_pct"))
+
+    error, warning = F.lit("error"), F.lit("warning")
+    market = F.col("module_code") == MARKET_MODULE
+    empty = F.transform(F.filter("errors", lambda e: e.startswith("empty_day:")), lambda e: finding(error, "empty_day"))
+    volume = F.transform(F.filter("warnings", lambda w: w.startswith("volume_change:")),
+                         lambda w: finding(warning, "volume"))
+    missing = F.transform("missing", lambda m: finding(
+        F.when(market, error).otherwise(warning), F.when(market, "no_success").otherwise("missing"), m))
+    moved = F.transform("anomalies", lambda a: finding(
+        F.when(F.array_contains("errors", _finding("price_change", F.concat(
+            a["identifier"], F.lit(" "), _signed_pct(a["change_pct"])))), error).otherwise(warning),
+        "anomaly", a["identifier"], a["change_pct"]))
+    return reports.select("date", "module_code", F.explode(F.concat(empty, volume, missing, moved)).alias("f")) \
+        .select("date", "module_code", "f.*")
+
+
 def overall_health(reports: DataFrame) -> DataFrame:
     """Worst module status per day and the number of module rows. A module
     row without a known status means its check could not be computed, and
