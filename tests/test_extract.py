@@ -1,5 +1,6 @@
 """Payload readers against plain-Python readings of the same payloads."""
 
+import datetime as dt
 import json
 import re
 from decimal import Decimal, InvalidOperation, ROUND_HALF_EVEN
@@ -8,6 +9,7 @@ import duckdb
 import pytest
 from conftest import data_dir, rows
 
+from tezgah.operators import grocery_pages
 from tezgah.plans import extract_reports as er
 
 SCALES = ["sf0.001", "odd"]
@@ -150,6 +152,19 @@ def test_product_pages(spark, scale):
     _same(rows(er.run_extract_product_pages(spark, root)), want)
 
 
+def test_prices_inside_inner_tags(spark):
+    """Made-up pages whose price sits in, or next to, another tag."""
+    bodies = ['<p class="selling-price"><b>12,50</b> ₺</p>',
+              '<span class="old-price">20,00</span><span class="selling-price"><span>₺</span>1.012,50</span><b>7</b>',
+              '<div class="selling-price">3,25', '<div class="price">3,25</div>']
+    pages = spark.createDataFrame(
+        [(i, "product_html", "tazecik", "s", dt.date(2025, 1, 1), b) for i, b in enumerate(bodies)],
+        "seq long, kind string, source string, sku string, run_date date, body string")
+    got = {r["seq"]: (float(r["price"]), r["discounted_price"] and float(r["discounted_price"]))
+           for r in grocery_pages.product_pages(pages).collect()}
+    assert got == {0: (12.5, None), 1: (20.0, 1012.5), 2: (3.25, None)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_listing_pages(spark, scale):
     root = data_dir(scale)

@@ -139,12 +139,13 @@ def product_documents(payloads: DataFrame) -> DataFrame:
 
 
 def _class_text(html: Column, name: str) -> Column:
-    """Text of the first element whose class attribute contains ``name``
-    (NULL when there is none)."""
-    pattern = r"""<[a-zA-Z][^>]*\bclass\s*=\s*["'][^"']*""" + name + r"""[^"']*["'][^>]*>([^<]*)"""
-    found = F.regexp_extract(html, pattern, 1)
-    has = html.rlike(pattern)
-    return F.when(has, found)
+    """Text of the first element whose class attribute contains ``name``, with
+    that of the tags inside it (NULL when there is none)."""
+    opening = r"""<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*\bclass\s*=\s*["'][^"']*""" + name + r"""[^"']*["'][^>]*>"""
+    # Text, an inner element of the same tag, or any tag but the closing one.
+    inner = r"((?:[^<]+|<\1\b[^>]*>[^<]*</\1\s*>|<(?!/\1\b)[^>]*>){0,200}+)"
+    found = F.regexp_replace(F.regexp_extract(html, opening + inner, 2), "<[^>]*>", "")
+    return F.when(html.rlike(opening), found)
 
 
 def _first_h1_title(html: Column) -> Column:
