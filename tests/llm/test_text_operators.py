@@ -65,6 +65,14 @@ def test_similar_documents_equal_all_pairs(spark):
     assert [tuple(r) for r in got] == _components(texts)
 
 
+def test_copies_in_descending_order_keep_their_links(spark):
+    words = _words(random.Random(8), 60)
+    text, near = " ".join(words), " ".join([*words[:-1], "edited"])
+    docs = spark.createDataFrame([(10, text), (3, text), (5, near)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert got == {10: 3, 3: 3, 5: 3}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert similar_documents(none).count() == 0

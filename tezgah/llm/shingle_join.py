@@ -258,14 +258,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = frequent_shingles(docs, width)
     table = stored(_leading_columns(docs, width, percent, frequent), "leading-columns")
-    classes = (table.where("rare is not null").groupBy("key")
-               .agg(F.min(F.struct("doc_id", "size", "rare", "common")).alias("first")))
-    leads = stored(classes.select("first.*"), "class-leads")
+    # A task leaves the columns out for copies it has seen, whichever id comes first.
+    columns = F.when(F.col("rare").isNotNull(), F.struct("size", "rare", "common"))
+    classes = (table.where("key is not null").groupBy("key")
+               .agg(F.min("doc_id").alias("doc_id"), F.first(columns, ignorenulls=True).alias("columns")))
+    leads = stored(classes.select("key", "doc_id", "columns.*"), "class-leads")
     links = _pair_links(docs, stored(_candidate_pairs(leads, percent), "pairs"), width, percent)
     if not leads.where(F.size("common") > 0).isEmpty():
         links = links.union(_family_links(docs, leads, width, percent))
     found = connected_components(links)
-    same = table.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
+    same = leads.select("key", F.col("doc_id").alias("least"))
     return (table.select("doc_id", "size", "key").join(same, "key", "left")
             .join(found, F.col("least") == found.node, "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
