@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm.language_id import language_column, learn_languages
+from tezgah.llm.language_id import language_column, learn_languages, letters_column
 from tezgah.llm.packing import pack
 from tezgah.llm.personal_data import learn_personal_data, redacted_column
 from tezgah.llm.shingle_join import similar_documents
@@ -25,9 +25,14 @@ SMALL = 2_000_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any language, and name the language where it is missing."""
-    found = docs.select(F.struct(*docs.columns).alias("doc"),
-                        language_column("text", learn_languages(docs)).alias("found"))
+    """Drop documents without any letter, and name the language where it is missing.
+
+    When no document names its language, there is nothing to learn from and it stays missing.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(letters_column("text"))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language_column("text", model).alias("found"))
     kept = found.where("found.lang_pred != 'und'").select("doc.*", F.col("found.lang_pred").alias("__pred"))
     return kept.withColumn("lang", F.coalesce("lang", "__pred")).select(*docs.columns)
 

@@ -10,6 +10,7 @@ import tiktoken
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tezgah.llm import byte_bpe, language_id, lm_score, personal_data
 from tezgah.llm.packing import pack
 from tezgah.llm.recurrent import SIDE, WORDS, RecurrentModel
@@ -130,6 +131,14 @@ def test_languages_of_unseen_documents(spark):
     assert [(r.lang_pred, r.score, r.spans) for r in blank] == [("und", 0.0, [])] * 2
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "a clean text", None), (2, "12 34", None), (3, None, None), (4, "été", None)]
+    for more in ([], [(5, "", "en"), (6, "56", "en")]):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string")
+        kept = corpus_pipeline.identify_language(spark, docs, "").orderBy("doc_id").collect()
+        assert [tuple(r) for r in kept] == [rows[0], rows[3]]
+
+
 def test_viterbi_equals_one_text_at_a_time():
     rng = np.random.default_rng(1)
     lengths = np.array([3, 0, 7, 1])

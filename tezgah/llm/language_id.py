@@ -147,13 +147,15 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from rows (text, lang), about `sample` of each language chosen by a hash of the text.
 
-    Rows without text or language are ignored. Without any rows the model knows no language.
+    Rows without text or language are ignored, as are languages without any letter.
+    When nothing is left, the model knows no language.
     """
     expect_long_texts(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    nothing = Model([], [], np.zeros((len(SCRIPTS) + 1, 0), bool))
     sizes = rows.groupBy("lang").count().collect()
     if not sizes:
-        return Model([], [], np.zeros((len(SCRIPTS) + 1, 0), bool))
+        return nothing
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample / r["count"]))))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
 
@@ -175,7 +177,9 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     schema = "lang string, part int, counts array<long>"
     total = chosen.mapInPandas(tally, schema).groupBy("lang", "part").applyInPandas(add, schema).toPandas()
     counts = {(r.lang, r.part): np.asarray(r.counts) for r in total.itertuples()}
-    languages = sorted({lang for lang, _ in counts})
+    languages = sorted(lang for (lang, part), words in counts.items() if part == 2 and words.any())
+    if not languages:
+        return nothing
     weights = []
     for part in (0, 1):
         seen = np.array([counts[lang, part] for lang in languages], float) + 0.5
@@ -186,6 +190,15 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return Model(languages, weights, uses.T)
 
 
+def letters_column(text: str) -> Column:
+    """Whether a text has any letter; false for null."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def language_column(text: str, model: Model, switch: float = SWITCH) -> Column:
     """Struct (lang_pred, score, spans) for a text column.
 
