@@ -139,6 +139,15 @@ def test_unlabelled_documents_stay(spark):
         assert [tuple(r) for r in kept] == [rows[0], rows[3]]
 
 
+def test_every_letter_counts(spark):
+    letters = np.array([chr(code).isalpha() for code in range(0x110000)])
+    assert (language_id._characters()[0][letters] > 0).all()
+    rows = [("plain words", "en"), ("\U0001E900\U0001E923\U0001E924\U0001E925 \U0001E926\U0001E927", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = language_id.language_column("text", language_id.learn_languages(docs))
+    assert [r[0] for r in docs.select(found["lang_pred"]).collect()] == ["en", "en"]
+
+
 def test_viterbi_equals_one_text_at_a_time():
     rng = np.random.default_rng(1)
     lengths = np.array([3, 0, 7, 1])

@@ -40,7 +40,7 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     lower = np.zeros(0x110000, np.uint32)
     script = np.zeros(0x110000, np.uint8)
     number = {name: k for k, name in enumerate(SCRIPTS, 1)}
-    for code in [*range(0x3400), *range(0xA000, 0xB000), *range(0xF900, 0x10000)]:
+    for code in [*range(0x3400), *range(0xA000, 0xAC00), *range(0xD7A4, 0x20000)]:
         char = chr(code)
         if char.isalpha() or unicodedata.category(char) in ("Mn", "Mc"):
             small = char.lower()
