@@ -162,6 +162,12 @@ def test_viterbi_equals_one_text_at_a_time():
         at += n
 
 
+def test_labels_of_many_languages():
+    want = np.array([150, 150, 199, 199, 130, 3])
+    scores = np.where(np.arange(200) == want[:, None], 9, 0).astype(np.float32)
+    assert language_id.best_labels(scores, np.array([4, 2]), 2.0).tolist() == want.tolist()
+
+
 def test_patterns_equal_plain_expressions():
     # Made-up addresses and numbers.
     text = ("x a.b@c.de@f.gh, @no.pe 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 or 4111-1111-1111-1112 "

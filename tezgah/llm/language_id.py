@@ -111,7 +111,7 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
 
     All texts advance together, a word at a time, the longest first in line.
     """
-    count, labels = scores.shape[1], np.zeros(len(scores), np.int8)
+    count, labels = scores.shape[1], np.zeros(len(scores), np.int16)
     order = np.argsort(-lengths, kind="stable")
     begin = (np.cumsum(lengths) - lengths)[order]
     lengths = lengths[order]
@@ -119,9 +119,9 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
     if not alive:
         return labels
     best = scores[begin[:alive]]
-    came = np.zeros(scores.shape, np.int8)
-    own = np.arange(count, dtype=np.int8)
-    final = np.zeros(len(lengths), np.int8)
+    came = np.zeros(scores.shape, np.int16)
+    own = np.arange(count, dtype=np.int16)
+    final = np.zeros(len(lengths), np.int16)
     for step in range(1, int(lengths[0]) + 1):
         still = int(np.searchsorted(-lengths, -step, side="left"))
         final[still:alive] = best[still:alive].argmax(axis=1)
@@ -133,7 +133,7 @@ def best_labels(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.nd
         change = best[np.arange(alive), top][:, None] - switch
         stay = best >= change
         at = begin[:alive] + step
-        came[at] = np.where(stay, own, top[:, None].astype(np.int8))
+        came[at] = np.where(stay, own, top[:, None].astype(np.int16))
         best = np.where(stay, best, change) + scores[at]
     label = final
     for step in range(int(lengths[0]) - 1, -1, -1):
