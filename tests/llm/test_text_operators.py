@@ -242,3 +242,20 @@ def test_base_scores(spark):
         want = sum(np.log10((counts.get(w, 0) + 1) / (total + kinds + 1)) for w in words)
         assert row.base_score == pytest.approx(want) and row.score < 0
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
+
+
+def test_model_learns_word_order_from_all_documents(spark):
+    # Made-up texts in which each word mostly decides the next.
+    rng, texts = random.Random(6), []
+    for _ in range(3000):
+        word, words = rng.randrange(20), []
+        for _ in range(rng.randrange(10, 30)):
+            words.append(f"w{word}")
+            word = (7 * word + 3 + (rng.random() < 0.1)) % 20
+        texts.append(" ".join(words))
+    docs = _docs(spark, texts)
+    known = {lm_score.END: 0} | {f"w{k}".encode(): k + 1 for k in range(20)}
+    assert lm_score.train(RecurrentModel(), docs, known) == sum(len(t.split()) + 1 for t in texts)
+    scored = lm_score.score_documents(docs, F.col("doc_id") % 7 != 2).where("doc_id % 7 = 2")
+    score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.6 * base

@@ -1,13 +1,16 @@
-"""Log probability of documents under a language model learned from part of the corpus.
+"""Log probability of documents under a language model learned from a corpus.
 
 Words are counted over all training documents. The most frequent ones are the
 vocabulary of a recurrent model; any other word is one of its symbols, followed
-by a choice among the other words by their counts. Counts of the most frequent
+by a choice among the other words by their counts. Tasks
+train it on all training documents, a part of them in each round, and their
+weights are averaged after it. Counts of the most frequent
 words travel with the model; those of the rest are joined.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -18,16 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.llm.recurrent import SPAN, WORDS, RecurrentModel
+from tezgah.llm.recurrent import WORDS, RecurrentModel
 from tezgah.llm.storage import expect_long_texts, stored
 
 HEAD = 200_000
 """Most frequent words whose counts every task has at hand."""
-SEQUENCES = 1024
-"""Training sequences of the recurrent model, at most."""
-LENGTH = 8 * SPAN + 1
+ROUNDS = 4
+"""Parts of the training documents; after each, the weights that the tasks have found are averaged."""
+PIECES = 64
+"""Pieces of the weights that are averaged on their own."""
 SLICE = 1_000_000
-"""Words scored at once, about."""
+"""Words scored or learned from at once, about."""
 END = b""
 """Stands for the end of a text; no word is empty."""
 
@@ -65,22 +69,52 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(level >= least) if least is not None else counts.limit(0)
 
 
-def _sequences(docs: DataFrame, known: dict[bytes, int], documents: int) -> np.ndarray:
-    """Word numbers of at most SEQUENCES stretches of LENGTH words, chosen by a hash."""
-    share = min(1.0, 4 * SEQUENCES / max(1, documents))
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+def train(model: RecurrentModel, docs: DataFrame, known: dict[bytes, int]) -> int:
+    """Train the model once on each document of docs (text); returns how many words it has read."""
+    part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
+    return sum(_train_round(model, docs.where(part == k), known, 0.01 / (1 + k)) for k in range(ROUNDS))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _train_round(model: RecurrentModel, docs: DataFrame, known: dict[bytes, int], rate: float) -> int:
+    shared = docs.sparkSession.sparkContext.broadcast((model, known))
+
+    def blocks(batches: Iterator[pd.DataFrame], known: dict[bytes, int]) -> Iterator[np.ndarray]:
+        held, size = [], 0
         for batch in batches:
-            rows = []
             for text in batch["text"]:
-                ids = [0, *(shared.value.get(w, WORDS - 1) for w in tokens(text))]
-                rows += [ids[a:a + LENGTH] for a in range(0, len(ids), LENGTH)]
-            yield pd.DataFrame({"ids": [r + [0] * (LENGTH - len(r)) for r in rows]})
-
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= share * 1_000_003)
-    rows = chosen.mapInPandas(cut, "ids array<int>").orderBy(F.xxhash64("ids")).limit(SEQUENCES).toPandas()
-    return np.array(rows["ids"].tolist(), np.int64).reshape(-1, LENGTH)
+                words = tokens(text)
+                held.append(np.fromiter(map(known.get, words, repeat(WORDS - 1)), np.int16, len(words)))
+                size += len(words)
+                if size >= SLICE:
+                    yield np.concatenate(held)
+                    held, size = [], 0
+        if held:
+            yield np.concatenate(held)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start, known = shared.value
+        own = copy.deepcopy(start)
+        words = own.fit(blocks(batches, known), rate)
+        if words:
+            weights = np.concatenate([w.ravel() for w in own.weights.values()])
+            yield pd.DataFrame({"piece": range(PIECES), "task": TaskContext.get().partitionId(), "words": words,
+                                "weights": np.array_split(weights, PIECES)})
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("task")
+        weights = np.average(np.stack(list(rows["weights"])), axis=0, weights=rows["words"])
+        return rows.iloc[:1].assign(words=rows["words"].sum(), weights=[weights.astype(np.float32)])
+
+    schema = "piece int, task int, words long, weights array<float>"
+    found = (docs.select("text").mapInPandas(learn, schema).groupBy("piece").applyInPandas(average, schema)
+             .toPandas().sort_values("piece"))
+    if not len(found):
+        return 0
+    weights, at = np.concatenate(list(found["weights"])).astype(np.float32), 0
+    for name, old in model.weights.items():
+        model.weights[name] = weights[at:at + old.size].reshape(old.shape)
+        at += old.size
+    return int(found["words"].iloc[0])
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -109,9 +143,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     frequent[-1] = total - frequent.sum()
     model = RecurrentModel()
     model.start(frequent)
-    texts = _sequences(learn, {w: k for w, k in number.items() if k < WORDS - 1}, ends)
-    if len(texts):
-        model.fit(texts)
+    train(model, learn, {w: k for w, k in number.items() if k < WORDS - 1})
     others = np.log10(frequent[-1] + max(0, distinct - (WORDS - 1)) + 1)
     shared = spark.sparkContext.broadcast((number, seen, model))
 

@@ -6,6 +6,8 @@ the next word (SIDE words of similar frequency), then the word within it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 SIDE = 64
@@ -13,12 +15,20 @@ WORDS = SIDE * SIDE
 HIDDEN = 16
 SPAN = 32
 """Words over which gradients flow back, and after which state is handed on."""
+LANES = 256
+"""Stretches of text learned from side by side, at most."""
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=-1, keepdims=True))
-    return x
+def _choose(x: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the picked column of each row of scores, and the slope of its loss; x is used up."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[rows, pick]
+    np.exp(x, out=x)
+    total = x.sum(axis=1, keepdims=True)
+    x /= total
+    x[rows, pick] -= 1
+    return chosen - np.log(total[:, 0]), x
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -53,71 +63,78 @@ class RecurrentModel:
         w = self.weights
         h = np.hstack([h, np.ones((len(h), 1), np.float32)])
         group, place = target // SIDE, target % SIDE
-        score = _log_softmax(h @ w["group"])
-        result = score[np.arange(len(h)), group]
+        result, delta = _choose(h @ w["group"], group)
         back = np.zeros_like(h)
         if grads is not None:
-            delta = np.exp(score)
-            delta[np.arange(len(h)), group] -= 1
             grads["group"] += h.T @ delta
             back += delta @ w["group"].T
         order = np.argsort(group, kind="stable")
         ends = np.cumsum(np.bincount(group, minlength=SIDE))
+        sorted_h, place = h[order], place[order]
         for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
             if a < b:
-                rows = order[a:b]
-                inside = _log_softmax(h[rows] @ w["within"][k])
-                result[rows] += inside[np.arange(b - a), place[rows]]
+                inside, delta = _choose(sorted_h[a:b] @ w["within"][k], place[a:b])
+                result[order[a:b]] += inside
                 if grads is not None:
-                    delta = np.exp(inside)
-                    delta[np.arange(b - a), place[rows]] -= 1
-                    grads["within"][k] += h[rows].T @ delta
-                    back[rows] += delta @ w["within"][k].T
+                    grads["within"][k] += sorted_h[a:b].T @ delta
+                    back[order[a:b]] += delta @ w["within"][k].T
         return result, back[:, :-1]
 
     def _gradients(self, words: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[float, dict, np.ndarray]:
+        """Loss, its gradients and the last state; word 0 ends a text, so the state starts anew with it."""
         w, size = self.weights, self.hidden
         grads = {k: np.zeros_like(v) for k, v in w.items()}
+        goes_on = (words != 0).astype(np.float32)[:, :, None]
         kept, states = [], []
-        for now in words:
-            before = h
-            h, *rest = self._step(now, h)
-            kept.append((now, before, *rest))
+        for now, same in zip(words, goes_on):
+            before = h * same
+            h, *rest = self._step(now, before)
+            kept.append((before, *rest))
             states.append(h)
         result, into = self._output(np.concatenate(states), target.ravel(), grads)
         into = into.reshape(*words.shape, size)
         dh = np.zeros_like(h)
+        d_word = np.empty((*words.shape, 3 * size), np.float32)
         for t in reversed(range(len(words))):
-            now, before, keep, use, new, mixed = kept[t]
+            before, keep, use, new, mixed = kept[t]
             dh = dh + into[t]
             d_new = dh * (1 - keep) * (1 - new**2)
             d_keep = dh * (before - new) * keep * (1 - keep)
             d_use = d_new * mixed * use * (1 - use)
-            np.add.at(grads["word"], now, np.hstack([d_keep, d_use, d_new]))
+            d_word[t] = np.hstack([d_keep, d_use, d_new])
             d_mix = np.hstack([d_keep, d_use, d_new * use])
             grads["recur"] += before.T @ d_mix
-            dh = dh * keep + d_mix @ w["recur"].T
+            dh = (dh * keep + d_mix @ w["recur"].T) * goes_on[t]
+        order = np.argsort(words, axis=None, kind="stable")
+        found, first = np.unique(words.ravel()[order], return_index=True)
+        grads["word"][found] = np.add.reduceat(d_word.reshape(-1, 3 * size)[order], first)
         return -float(result.mean()), {k: g / target.size * SPAN for k, g in grads.items()}, h
 
-    def fit(self, texts: np.ndarray, passes: int = 2, batch: int = 64, rate: float = 0.01) -> float:
-        """Train on equally long word sequences (count, time); returns the last loss in nats a word."""
+    def fit(self, blocks: Iterable[np.ndarray], rate: float = 0.01) -> int:
+        """Learn from every word of blocks of texts laid end to end, each ended by word 0; returns how many.
+
+        A block is cut into stretches that are read side by side, each with its own state.
+        """
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         power = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step, loss = 0, 0.0
-        for _ in range(passes):
-            for first in range(0, len(texts), batch):
-                rows = texts[first:first + batch].T
-                h = np.zeros((rows.shape[1], self.hidden), np.float32)
-                for at in range(0, len(rows) - 1, SPAN):
-                    target = rows[at + 1:at + 1 + SPAN]
-                    loss, grads, h = self._gradients(rows[at:at + len(target)], target, h)
-                    step += 1
-                    for k, g in grads.items():
-                        mean[k] += 0.1 * (g - mean[k])
-                        power[k] += 0.01 * (g**2 - power[k])
-                        self.weights[k] -= (rate / (1 + step / 300) * mean[k] / (1 - 0.9**step)
-                                            / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-4)).astype(np.float32)
-        return loss
+        step, count = 0, 0
+        for words in blocks:
+            count += len(words)
+            lanes = min(LANES, max(1, len(words) // (64 * SPAN)))
+            shape = lanes, -(-len(words) // lanes)
+            # The last stretch is filled up with words from the beginning.
+            target = np.resize(words, shape).T
+            before = np.resize(np.append(words[:1] * 0, words[:-1]), shape).T
+            h = np.zeros((lanes, self.hidden), np.float32)
+            for at in range(0, shape[1], SPAN):
+                _, grads, h = self._gradients(before[at:at + SPAN], target[at:at + SPAN], h)
+                step += 1
+                for k, g in grads.items():
+                    mean[k] += 0.1 * (g - mean[k])
+                    power[k] += 0.01 * (g**2 - power[k])
+                    self.weights[k] -= (rate / (1 + step / 300) * mean[k] / (1 - 0.9**step)
+                                        / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-4)).astype(np.float32)
+        return count
 
     def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
         """Natural log probability of whole texts laid end to end, each read after the word `first`.
