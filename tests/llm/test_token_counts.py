@@ -14,3 +14,12 @@ def test_counts_across_blocks(spark):
         want += [(name, k, n) for k, n in enumerate(lengths)]
     got = count_tokens(read_token_files(spark, folder, block=7), 9).collect()
     assert sorted((r.file[-1], r.document, r.n_tokens) for r in got) == want
+
+
+def test_file_of_more_than_2_gb(spark):
+    folder, length = tempfile.mkdtemp(prefix="tezgah-tokens-"), (1 << 29) + 5
+    with open(f"{folder}/a", "wb") as file:  # all zeros but for the end, so it takes no room on disk
+        file.seek(4 * length)
+        file.write(np.array([9, 5, 9], "<u4").tobytes())
+    got = count_tokens(read_token_files(spark, folder, block=1 << 22), 9).collect()
+    assert sorted((r.document, r.n_tokens) for r in got) == [(0, length), (1, 1)]
