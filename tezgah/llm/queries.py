@@ -14,7 +14,10 @@ from tezgah.llm.language_id import language_column, learn_languages
 from tezgah.llm.lm_score import score_documents
 from tezgah.llm.packing import pack
 from tezgah.llm.personal_data import KINDS, learn_personal_data, personal_data_column
+from tezgah.llm.repeated_spans import remove_repeated_spans
+from tezgah.llm.resampling import draw_like_target
 from tezgah.llm.shingle_join import similar_documents
+from tezgah.llm.source_audit import source_divergence
 from tezgah.llm.storage import stored
 from tezgah.llm.topk import usable
 from tezgah.llm.vantage_trees import nearest_products
@@ -101,3 +104,19 @@ def run_nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     vectors = vectors.where(F.exists("vector", lambda x: x != 0))
     return nearest_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def run_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets each source apart from the others of its language."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def run_target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that read most like the benchmark."""
+    return draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur elsewhere, and digest what is left."""
+    left = remove_repeated_spans(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
