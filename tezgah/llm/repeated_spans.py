@@ -92,8 +92,9 @@ def repeated_paths(pieces: DataFrame) -> DataFrame:
     anchor but differ, single edges can still repeat: `edges` is the place of a
     piece that occurs once, `witness` one of a repeated piece.
     """
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    near = pieces.join(anchors.select("anchor"), "anchor").groupBy(*KEY, "start", "edges", "anchor", "piece").agg(
+    # Both joins with counts read them from a written table: only then can Spark split the rows of a frequent key.
+    anchors = stored(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    near = pieces.join(anchors, "anchor").groupBy(*KEY, "start", "edges", "anchor", "piece").agg(
         F.count("*").alias("copies"))
     near = stored(near, "near-pieces")
     mixed = near.groupBy("anchor").agg((F.min("piece") != F.max("piece")).alias("mixed"))
@@ -145,7 +146,8 @@ def confirmed_spans(docs: DataFrame, places: DataFrame, width: int) -> DataFrame
     found = docs.join(asked, KEY).mapInArrow(
         read, "words binary, whole boolean, witness boolean, key long, key2 long, start long, edges long")
     found = stored(found, "span-words")
-    again = found.groupBy("words", "whole").agg(F.count("*").alias("n")).where("n > 1")
+    again = found.groupBy("words", "whole").agg(F.count("*").alias("n")).where("n > 1").select("words", "whole")
+    again = stored(again, "repeated-words")
     return (found.where("not witness").join(again, ["words", "whole"]).groupBy(*KEY)
             .agg(F.collect_set(F.struct("start", "edges")).alias("spans")))
 
