@@ -9,7 +9,8 @@ long tail of rare terms is never counted in full.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 from zlib import crc32
 
@@ -31,61 +32,68 @@ SLOTS = 1 << 27
 BLOCK = 1 << 20
 """Bits that one group puts together."""
 ENTRIES = 300_000
-"""Counts that a task holds before it passes them on."""
-CELLS = 1 << 18
-"""Shares in one group, and sums that it may return."""
-COUNTS = "lang string, source string, term binary, whole boolean, docs long, uses long"
+"""Counts that a task holds before it passes them on; it remembers twice as many terms."""
+CELLS = 1 << 15
+"""Shares in one group."""
 SCALE = 1_000_000_000
 
 
-def _level(length: int, before: int, shared: Broadcast | None) -> Callable:
-    """Count terms of up to `length` bytes, and prefixes of that length of longer ones.
+class _Prefixes(dict):
+    """What counts for each term of a language: up to `length` bytes of it, or None.
 
-    Terms of up to `before` bytes were counted by earlier levels; longer ones
-    count only if the bit of their prefix of that length is set.
+    Terms shorter than `before` bytes don't count, nor do those whose first `before` bytes have no bit.
+    Without a length, the bit is that of the whole term.
     """
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()),
-                        ("whole", pa.bool_()), ("docs", pa.int64()), ("uses", pa.int64())])
 
-    def passed_on(terms: dict, heads: dict) -> pa.RecordBatch:
-        rows = [(*key, True, *counts) for key, counts in terms.items()]
-        rows += [(lang, None, head, False, docs, 0) for (lang, head), docs in heads.items()]
-        terms.clear()
-        heads.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    def __init__(self, lang: str, length: int | None, before: int, bits: np.ndarray | None):
+        self.seed = crc32(lang.encode() + b"\0")
+        self.length, self.before, self.bits = length, before, bits
 
+    def __missing__(self, term: bytes) -> bytes | None:
+        found = term[:self.length]
+        if self.bits is not None:
+            slot = crc32(term[:self.before] if self.length else term, self.seed) % SLOTS
+            if len(term) < self.before or not self.bits[slot >> 3] >> (slot & 7) & 1:
+                found = None
+        self[term] = found
+        return found
+
+
+def _count(docs: DataFrame, shared: Broadcast | None, before: int = 0, length: int | None = None) -> DataFrame:
+    """(lang, source, term, n): the documents that hold each prefix of `length` bytes.
+
+    Without a length, how often each source uses each whole term.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, heads = {}, {}
         bits = shared.value if shared else None
+        known, counts = {}, {}
+
+        def passed_on() -> pa.RecordBatch:
+            rows = [(*group, term, n) for group, terms in counts.items() for term, n in terms.items() if term is not None]
+            counts.clear()
+            lang, source, term, n = zip(*rows) if rows else [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(source, pa.string()),
+                                               pa.array(term, pa.binary()), pa.array(n, pa.int64())],
+                                              ["lang", "source", "term", "n"])
+
         for batch in batches:
             for lang, source, raw in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), text_bytes(batch["text"])):
-                uses = {}
-                for words in word_lists(raw.lower(), TERM):
-                    for word in words:
-                        uses[word] = uses.get(word, 0) + 1
-                seed, begun = crc32(lang.encode() + b"\0"), set()
-                for term, n in uses.items():
-                    if bits is not None:
-                        if len(term) <= before:
-                            continue
-                        slot = crc32(term[:before], seed) % SLOTS
-                        if not bits[slot >> 3] >> (slot & 7) & 1:
-                            continue
-                    if len(term) > length:
-                        begun.add(term[:length])
-                    elif (found := terms.get((lang, source, term))) is None:
-                        terms[lang, source, term] = [1, n]
-                    else:
-                        found[0] += 1
-                        found[1] += n
-                for head in begun:
-                    heads[lang, head] = heads.get((lang, head), 0) + 1
-                if len(terms) + len(heads) > ENTRIES:
-                    yield passed_on(terms, heads)
-        if terms or heads:
-            yield passed_on(terms, heads)
-
-    return count
+                if sum(map(len, known.values())) > 2 * ENTRIES:
+                    known.clear()
+                if lang not in known:
+                    known[lang] = _Prefixes(lang, length, before, bits)
+                own = counts.setdefault((lang, source if length is None else None), Counter())
+                words = word_lists(raw.lower(), TERM)
+                if length is None:
+                    for part in words:
+                        own.update(map(known[lang].__getitem__, part))
+                else:
+                    own.update(set(map(known[lang].__getitem__, set().union(*words))))
+            if sum(map(len, counts.values())) > ENTRIES:
+                yield passed_on()
+        yield passed_on()
+
+    return docs.mapInArrow(count, "lang string, source string, term binary, n long")
 
 
 def _bits(heads: DataFrame) -> np.ndarray | None:
@@ -113,22 +121,24 @@ def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
     Terms are runs of letters and characters beyond ASCII, A-Z lower-cased.
     Reads docs (lang, source, text), none of the first two null; every row is a document.
     """
-    spark = docs.sparkSession
+    def shared(terms: DataFrame) -> Broadcast | None:
+        bits = _bits(terms)  # of a fixed size, whatever the corpus
+        return None if bits is None else docs.sparkSession.sparkContext.broadcast(bits)
+
     docs = docs.select("lang", "source", "text")
-    length, before, shared, levels = FIRST, 0, None, []
+    length, before, frequent, kept = FIRST, 0, None, []
     while True:
-        level = stored(docs.mapInArrow(_level(length, before, shared), COUNTS), "term-counts")
-        levels.append(level.where("whole"))
-        heads = level.where("not whole").groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
-        bits = _bits(heads.where(F.col("docs") >= least))
-        if bits is None:
+        heads = _count(docs, frequent, before, length).groupBy("lang", "term").agg(F.sum("n").alias("docs"))
+        heads = stored(heads.where(F.col("docs") >= least).select("lang", "term"), "frequent-prefixes")
+        kept.append(heads.where(F.length("term") < length))
+        frequent = shared(heads.where(F.length("term") == length))
+        if frequent is None:
             break
-        shared = spark.sparkContext.broadcast(bits)  # of a fixed size, whatever the corpus
         before, length = length, 2 * length
-    counts = reduce(DataFrame.union, levels).groupBy("lang", "source", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("all")).where(F.col("all") >= least)
-    return counts.join(kept, ["lang", "term"]).select("lang", "source", F.decode("term", "UTF-8").alias("term"), "uses")
+    kept = reduce(DataFrame.union, kept)
+    frequent = shared(kept)
+    uses = _count(docs if frequent else docs.where("false"), frequent).groupBy("lang", "source", "term").agg(F.sum("n").alias("uses"))
+    return uses.join(kept, ["lang", "term"]).select("lang", "source", F.decode("term", "UTF-8").alias("term"), "uses")
 
 
 def _share(uses: Column, total: Column, terms: Column) -> Column:
@@ -170,10 +180,11 @@ def source_divergence(docs: DataFrame, least: int = 30, top: int = 50) -> DataFr
     totals = uses.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
     groups = docs.select("lang", "source").distinct()
     sizes = groups.groupBy("lang").agg(F.count("*").alias("sources"))
+    squared = F.col("sources") * F.col("sources")
     groups = (groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").join(sizes, "lang")
               .na.fill(0, ["total", "terms", "lang_total"])
-              .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / CELLS)))
-              .withColumn("tiles", F.ceil(F.col("sources") * F.col("sources") / CELLS)))
+              .withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / F.greatest(F.lit(CELLS), squared))))
+              .withColumn("tiles", F.ceil(squared / (8 * CELLS))))
     groups = stored(groups, "sources")
     shares = uses.join(groups, ["lang", "source"]).withColumn(
         "share", _share(F.col("uses"), F.col("total"), F.col("terms")))
