@@ -182,11 +182,11 @@ def test_listing_pages(spark, scale):
             continue
         for i, it in enumerate(products or []):
             sku = (_text(it.get("id")) or _text(it.get("contentId")) or "").strip()
-            name = (it.get("name") or "").strip()
+            name = it.get("name") or ""
             brand = (it.get("brand") or "").strip()
             pr = it.get("price") or {}
             price = _num(pr.get("current"))
-            if not sku or not name or not brand or price is None or price <= 0:
+            if not sku or not name.strip() or not brand or price is None or price <= 0:
                 continue
             d = _num(pr.get("discountedPrice"))
             cat = ((it.get("category") or {}).get("name") or "").strip() or None

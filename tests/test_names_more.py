@@ -75,7 +75,18 @@ def test_candidates_hold_every_match_and_little_else(spark):
         want = {(a, b) for m, a in listed for n, b in listed if m != n and a and b
                 and 200 * names.lcs_length(a, b) >= threshold * (len(a) + len(b))}
         assert {(r[0], r[1]) for r in names.matching_titles(df, threshold).collect()} == want
-    assert names.candidate_titles(df).count() < len(titles) ** 2 / 20
+
+
+def test_candidates_grow_slower_than_pairs(spark):
+    """Made-up titles of several words, each in two chains, one of them slightly changed."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvyz", k=rng.randint(3, 9))) for _ in range(2000)]
+    count = []
+    for size in (200, 2000):
+        titles = [" ".join(sorted(rng.sample(words, 5))) for _ in range(size)]
+        listed = [("m0", t) for t in titles] + [("m1", t[:9] + t[10:]) for t in titles]
+        count.append(names.candidate_titles(spark.createDataFrame(listed, "market string, title string")).count())
+    assert 200 <= count[0] and count[1] < 20 * count[0]
 
 
 def test_title_example():

@@ -5,10 +5,8 @@ day before; a pair whose relative move exceeds ``limit`` is an anomaly, and a
 move above ``error`` makes it an error. Thresholds are tested in exact
 decimals as ``|today - yesterday| > limit * yesterday``.
 
-The pairing is an equi-join on (item, date) against the same fact shifted by
-one day, so each side shuffles once by item and date. Copies of a row are
-removed by a partial aggregate before the join so that repeated loads cannot
-multiply pairs. The per-day top-k uses a window with ``row_number() <= k``,
+Each row looks back one day within its item's rows, sorted by date, so the fact
+is shuffled once. The per-day top-k uses a window with ``row_number() <= k``,
 which Spark executes as a group limit applied before the shuffle as well as
 after it, so no task ever sorts more than ``k`` rows per day and partition.
 """
@@ -36,7 +34,7 @@ def _severity(today: Column, yesterday: Column, error: float) -> Column:
 
 def _pair_days(facts: DataFrame, keys: list[str], date_col: str, null_safe: set[str],
                day=None) -> DataFrame:
-    """Pairs of distinct (keys, date, price) rows on a day and the day before.
+    """Each price on a day with each different price of the same item on the day before.
 
     Returns keys, ``date``, ``today``, ``yesterday``. ``day`` limits the
     output to one date; both sides are then pruned to the two dates involved.
@@ -46,23 +44,13 @@ def _pair_days(facts: DataFrame, keys: list[str], date_col: str, null_safe: set[
     if day is not None:
         d = F.lit(str(day)).cast("date")
         prices = prices.where((F.col("date") == d) | (F.col("date") == F.date_sub(d, 1)))
-    prices = prices.distinct()
-    today = prices.select(*[F.col(k).alias(f"t_{k}") for k in keys],
-                          F.col("date"), F.col("price").alias("today"))
-    yest = prices.select(*[F.col(k).alias(f"y_{k}") for k in keys],
-                         F.date_add("date", 1).alias("y_date"),
-                         F.col("price").alias("yesterday"))
-    cond = [today["date"] == yest["y_date"]]
-    for k in keys:
-        if k in null_safe:
-            cond.append(today[f"t_{k}"].eqNullSafe(yest[f"y_{k}"]))
-        else:
-            cond.append(today[f"t_{k}"] == yest[f"y_{k}"])
-    pairs = today.join(yest, cond, "inner")
+    for key in set(keys) - null_safe:
+        prices = prices.where(F.col(key).isNotNull())
+    day_before = Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-1, -1)
+    pairs = prices.withColumn("yesterday", F.collect_set("price").over(day_before))
     if day is not None:
         pairs = pairs.where(F.col("date") == F.lit(str(day)).cast("date"))
-    return pairs.select(*[F.col(f"t_{k}").alias(k) for k in keys],
-                        "date", "today", "yesterday")
+    return pairs.select(*keys, "date", F.col("price").alias("today"), F.explode("yesterday").alias("yesterday"))
 
 
 def _top_k(df: DataFrame, k: int | None, tie_keys: list[str]) -> DataFrame:

@@ -143,7 +143,7 @@ def _class_text(html: Column, name: str) -> Column:
     that of the tags inside it (NULL when there is none)."""
     opening = r"""<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*\bclass\s*=\s*["'][^"']*""" + name + r"""[^"']*["'][^>]*>"""
     # Text, an inner element of the same tag, or any tag but the closing one.
-    inner = r"((?:[^<]+|<\1\b[^>]*>[^<]*</\1\s*>|<(?!/\1\b)[^>]*>){0,200}+)"
+    inner = r"((?:[^<]+|<\1\b[^>]*>[^<]*</\1\s*>|<(?!/\1\b)[^>]*>)*+)"
     found = F.regexp_replace(F.regexp_extract(html, opening + inner, 2), "<[^>]*>", "")
     return F.when(html.rlike(opening), found)
 

@@ -24,8 +24,9 @@ def snapshot_id(*cols) -> Column:
 
 def price_history(snapshots: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
     """Snapshot rows in [start, end) with their listing's title, brand and
-    volume, ordered by date then chain. Rows whose listing is unknown are left
-    out; repeated rows are kept."""
+    volume, ordered by date, chain, SKU and city, so that tasks share a large
+    chain's day. Rows whose listing is unknown are left out; repeated rows are
+    kept."""
     s = snapshots
     if start is not None:
         s = s.where(F.col("snapshot_date") >= _date(start))
@@ -37,7 +38,7 @@ def price_history(snapshots: DataFrame, products: DataFrame, start=None, end=Non
         snapshot_id("market", "market_sku", "snapshot_date", "location").alias("id"),
         "snapshot_date", "price", "discounted_price", "is_available", "location", "scraped_at",
         "market", "market_sku", "market_name", "brand", "volume",
-    ).orderBy("snapshot_date", "market")
+    ).orderBy("snapshot_date", "market", "market_sku", "location")
 
 
 def prices_on(snapshots: DataFrame, market: str, day) -> DataFrame:
@@ -107,6 +108,22 @@ def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
     return best.select([F.col(f"r.{c}").alias(c) for c in cols])
 
 
+HISTORY_COLUMNS = ["market", "market_sku", "snapshot_date", "location", "market_name", "brand", "volume", "price",
+                   "discounted_price", "is_available", "scraped_at"]
+
+
+def full_price_history(archived: DataFrame | None, live: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per snapshot key over archived and live months.
+
+    A key that both hold, or one of them twice, is resolved as by
+    :func:`dedupe_snapshots`. Archived rows keep the title they were archived with.
+    """
+    rows = price_history(live, products).select(*HISTORY_COLUMNS)
+    if archived is not None:
+        rows = rows.union(archived.select(*HISTORY_COLUMNS))
+    return dedupe_snapshots(rows)
+
+
 def late_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads fetched after their collection day, per source, kind and day."""
     delay = F.datediff(F.to_date("fetched_at"), F.col("run_date"))

@@ -62,19 +62,18 @@ def listing_rows(payloads: DataFrame) -> DataFrame:
         .alias("products"))
     items = pages.select("*", F.posexplode("products").alias("item_pos", "p")).drop("products")
     sku = strip(F.coalesce(F.when(F.col("p.id") != "", F.col("p.id")), F.col("p.contentId")))
-    name = strip(F.col("p.name"))
     brand = strip(F.col("p.brand"))
     price = to_money(F.col("p.price.current"))
     disc = to_money(F.col("p.price.discountedPrice"))
     out = items.select(
         "seq", "item_pos", "source", "coicop", "keyword", "page",
-        sku.alias("sku"), brand.alias("brand"), name.alias("model"),
+        sku.alias("sku"), brand.alias("brand"), F.col("p.name").alias("model"),
         blank_to_null(strip(F.col("p.category.name"))).alias("category"),
         price.alias("price"),
         F.when((disc > 0) & (disc < price), disc).alias("discounted_price"),
         F.col("run_date").alias("date"), "fetched_at", "location", "query_sku")
     return out.where((F.coalesce(F.col("sku"), F.lit("")) != "")
-                     & (F.coalesce(F.col("model"), F.lit("")) != "")
+                     & (F.coalesce(strip(F.col("model")), F.lit("")) != "")
                      & (F.coalesce(F.col("brand"), F.lit("")) != "")
                      & (F.col("price") > 0))
 

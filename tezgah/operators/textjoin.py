@@ -1,35 +1,40 @@
-"""Substring matching between two DataFrames as an equi-join.
-
-"Which needles occur in which texts" is answered without pairing every text
-with every needle: each text is cut into its short grams (every position,
-lengths 1 to ``GRAM``), each needle contributes its leading gram, the two
-meet in an ordinary hash join on (length, gram), and only those candidate
-pairs run the exact ``contains`` test. Exact: a needle occurs in a text only
-where the text's gram at that position equals the needle's leading gram.
+"""Which of many short texts occur in which long ones.
+
+All needles go into one automaton that reads each text once, whatever their
+number. It is built from the distinct needles, which are configuration
+(keywords, place names) and have to fit the driver: more than ``MOST`` are an
+error, not a slower plan.
 """
 
 from __future__ import annotations
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 3
+MOST = 1_000_000
 
 
 def contains_join(texts: DataFrame, text_col: str, needles: DataFrame,
                   needle_col: str) -> DataFrame:
     """Every (text row, needle row) pair where the text contains the needle.
 
-    Returns the columns of both sides; empty needles match nothing.
+    Returns the columns of both sides, each pair once; empty and null needles
+    match nothing, nor do null texts.
     """
-    n = needles.where(F.length(needle_col) > 0).select(
-        "*", F.least(F.length(needle_col), F.lit(GRAM)).alias("_glen"),
-        F.substring(needle_col, 1, GRAM).alias("_gram"))
-    t = texts.select("*", F.explode(F.sequence(
-        F.lit(1), F.greatest(F.length(text_col), F.lit(1)))).alias("_pos"))
-    t = t.select("*", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("_glen"), F.substring(text_col, F.col("_pos"), k).alias("_gram"))
-        for k in range(1, GRAM + 1)]))).drop("_pos")
-    pairs = t.join(n, ["_glen", "_gram"]).where(F.col(text_col).contains(F.col(needle_col)))
-    return pairs.drop("_glen", "_gram").dropDuplicates(
-        [c for c in texts.columns] + [c for c in needles.columns if c not in texts.columns])
+    words = [r[0] for r in needles.where(F.length(needle_col) > 0).select(needle_col).distinct().limit(MOST + 1).collect()]
+    if len(words) > MOST:
+        raise ValueError(f"more than {MOST} different texts to search for")
+    tree = ahocorasick.Automaton()
+    for word in words:
+        tree.add_word(word, word)
+    tree.make_automaton()
+
+    @F.pandas_udf("array<string>")
+    def found(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: sorted({word for _, word in tree.iter(text)}) if text and words else [])
+
+    hits = texts.select("*", F.explode(found(text_col)).alias("_needle"))
+    pairs = hits.join(needles, F.col("_needle") == needles[needle_col]).drop("_needle")
+    return pairs.dropDuplicates()

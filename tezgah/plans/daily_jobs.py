@@ -51,7 +51,8 @@ def daily_run(wh: Warehouse, payloads: DataFrame, day) -> DataFrame:
     basket = wh.read("basket_slots")
     added = {
         health.MARKET_MODULE: grocery_jobs.ingest_grocery_day(wh, landed, wh.read("chain_aliases")).count(),
-        health.APPLIANCE_MODULE: household_jobs.ingest_household_tracked(wh, landed, basket).count(),
+        health.APPLIANCE_MODULE: household_jobs.ingest_household_tracked(
+            wh, landed, basket, sitemaps=payloads.where(F.col("run_date") <= F.lit(day))).count(),
         health.FUEL_MODULE: fuel_jobs.ingest_fuel_day(wh, landed, wh.read("fuel_sites")).count(),
     }
     rows_added = F.element_at(F.create_map(*[F.lit(x) for pair in added.items() for x in pair]), F.col("module_code"))

@@ -37,7 +37,7 @@ def ingest_fuel_day(wh: Warehouse, payloads: DataFrame, sites: DataFrame) -> Dat
     """Load pump prices; returns the inserted rows and appends one run log
     row per provider and day."""
     quotes = ordered_quotes(payloads, sites).checkpoint()
-    inserted = wh.append("fuel_prices", loaders.new_fuel_prices(quotes, wh.read("fuel_prices")))
+    inserted = wh.append("fuel_prices", loaders.new_fuel_prices(quotes, wh.read_days("fuel_prices", quotes)))
     runs = runlog.fuel_runs(fuel_pages_by_provider(payloads),
                             quotes.select("provider", "date", F.lit(True).alias("valid")))
     wh.append("scrape_runs", runlog.as_scrape_runs(runs))

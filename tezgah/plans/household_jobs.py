@@ -132,13 +132,15 @@ def run_heal_basket(spark: SparkSession, root: str, day=None) -> DataFrame:
     return heal_on(spark, root, _basket(spark, root), day)
 
 
-def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFrame, heal: bool = True) -> DataFrame:
+def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFrame, heal: bool = True,
+                             sitemaps: DataFrame | None = None) -> DataFrame:
     """Load tracked-basket prices; returns the inserted rows.
 
     Rejected prices go to ``quarantine_appliances``; one run log row per
     basket entry and day is appended to ``scrape_runs``. The basket, healed on
     the last collected day, becomes the version that the next load tracks
-    (unless ``heal`` is false).
+    (unless ``heal`` is false). The shop's sitemap lands seldom: ``sitemaps``
+    are payloads of any day to find its replacements in (default: ``payloads``).
     """
     listing = hp.listing_rows(payloads)
     checks = hp.price_checks(payloads, basket)
@@ -147,7 +149,7 @@ def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFra
         "order", F.struct("entry_pos", "slot", "seq", "item_pos"))
     wh.write_side("quarantine_appliances", checked.where(~F.col("valid")))
     inserted = wh.append("appliance_prices",
-                         loaders.new_appliance_prices(valid, wh.read("appliance_prices")))
+                         loaders.new_appliance_prices(valid, wh.read_days("appliance_prices", valid)))
     ent = bk.entries(basket)
     pages = payloads.where(F.col("kind") == "listing_html").select(
         "source", "coicop", "keyword", F.col("run_date").alias("date"), "fetched_at") \
@@ -156,7 +158,8 @@ def ingest_household_tracked(wh: Warehouse, payloads: DataFrame, basket: DataFra
         pages, checked.select("entry_pos", "date", "valid"))))
     last = heal and payloads.where(F.col("kind").isin(HOUSEHOLD_KINDS)).agg(F.max("run_date")).first()[0]
     if last:
-        sitemap = hp.sitemap_products(payloads.where(F.col("kind") == "sitemap_xml"))
+        sitemaps = payloads if sitemaps is None else sitemaps
+        sitemap = hp.sitemap_products(sitemaps.where(F.col("kind") == "sitemap_xml"))
         healed = bk.heal_basket(basket, wh.read("appliance_prices"), wh.read("scrape_runs"),
                                 marketplace_candidates(listing), bk.sitemap_candidates(sitemap, basket), last)
         kept = basket.select("entry_pos", "slot", "source", "coicop", "keyword")

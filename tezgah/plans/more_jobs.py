@@ -14,7 +14,7 @@ from tezgah.plans import fuel_jobs, grocery_jobs, household_jobs
 from tezgah.plans.history_reports import RETENTION_DAYS, default_as_of
 from tezgah.session import fresh_dir
 from tezgah.sources.tables import read_payloads, read_table
-from tezgah.sources.warehouse import Warehouse
+from tezgah.sources.warehouse import Warehouse, now_mark
 
 
 def run_similar_names(spark: SparkSession, root: str) -> DataFrame:
@@ -163,19 +163,30 @@ def run_archive_months(spark: SparkSession, root: str, as_of=None,
 
 def retention_archive_purge(wh: Warehouse, archive_root: str, as_of=None,
                             days: int = RETENTION_DAYS) -> DataFrame:
-    """Archive the expired months, then write the snapshot fact without them.
+    """Archive the expired months, then retire them from the snapshot fact.
 
     Returns the rows removed per archived month; a second run removes none.
+    Without expired months nothing is written.
     """
     spark = wh.spark
+    before = now_mark()  # rows loaded from now on are left for the next run
     snaps = wh.read("price_snapshots")
     months = _months(snaps, as_of, days)
-    archive.archive_months(spark, snaps, wh.read("market_products"), months, archive_root)
-    month_df = spark.createDataFrame([(m,) for m in months], "month_start date").select(
-        "month_start", F.add_months("month_start", 1).alias("month_end"))
-    removed = history.removed_per_month(snaps, month_df).collect()
-    wh.replace("price_snapshots", history.retained(snaps, month_df))
-    return spark.createDataFrame([tuple(r) for r in removed], "month_start date, rows_removed bigint")
+    removed = []
+    if months:
+        archive.archive_months(spark, snaps, wh.read("market_products"), months, archive_root)
+        per_month = archive.in_months(snaps, months).groupBy(F.trunc("snapshot_date", "month")).count()
+        removed = [tuple(r) for r in per_month.collect()]
+        wh.retire("price_snapshots", months, before)
+    return spark.createDataFrame(removed, "month_start date, rows_removed bigint")
+
+
+def run_full_price_history(spark: SparkSession, root: str, as_of=None, days: int = RETENTION_DAYS) -> DataFrame:
+    """Archive and purge the expired months, then read archives and table as one history."""
+    wh = Warehouse(spark, root, fresh_dir(spark, "warehouse"))
+    retention_archive_purge(wh, f"{wh.root}/archive", as_of, days)
+    return history.full_price_history(archive.read_archive(spark, f"{wh.root}/archive"),
+                                      wh.read("price_snapshots"), wh.read("market_products"))
 
 
 def run_apply_retention(spark: SparkSession, root: str, as_of=None,

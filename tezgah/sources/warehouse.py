@@ -1,8 +1,10 @@
 """A writable view over the stored tables.
 
 The given tables (``base``) are never modified. Appends to a fact go to new
-batch folders below ``root``; a fact is read as the base table plus every
-appended batch. A table that is rewritten gets a new version folder, then a new
+batch folders below ``root``, partitioned by the fact's day, so that a load that
+compares itself with one day reads that day's files only; a fact is read as the
+base table plus every appended batch. Months of a fact can be retired: a record
+of a few bytes keeps readers out of them, and no remaining row is written anew. A table that is rewritten gets a new version folder, then a new
 numbered pointer that names the version and the batches it already holds. The
 highest number counts, so readers always see a complete version and a failed
 rewrite leaves the previous one in force. A load that must count whole or not at
@@ -14,22 +16,28 @@ the same time. ``root`` must be shared storage on a cluster (see
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.schemas import TABLE_SCHEMAS
+from tezgah.schemas import DATE_COLUMNS, TABLE_SCHEMAS
 from tezgah.sources.tables import read_table
 
 
-POINTER = "number long, path string, batches array<string>"
+POINTER = "number long, path string, batches array<string>, stored string"
 LOADS = "load string, stream string, batch_id long"
 DIRECT = "direct"
 """Load name of batches that count at once."""
 
 
+def now_mark() -> str:
+    """A text that sorts after those made before it."""
+    return f"b{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema
@@ -91,7 +99,7 @@ class Warehouse:
         return current.path if current else None
 
     def read(self, name: str) -> DataFrame:
-        """The table as it stands: its current version or base, plus appended batches."""
+        """The table as it stands: its current version or base, plus appended batches, without retired months."""
         schema = TABLE_SCHEMAS.get(name)
         current = self._current(name)
         if current is not None:
@@ -100,19 +108,58 @@ class Warehouse:
             df = read_table(self.spark, self.base, name)
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        retired = self._retired(name)
+        df = self._without(df, name, retired, F.lit(current.stored if current else ""))
         added = self._added(name)
         if added is not None:
             if current is not None:
                 added = added.where(~F.col("batch").isin(current.batches))
-            df = df.unionByName(added.select(*df.columns))
+            df = df.unionByName(self._without(added, name, retired, F.col("batch")).select(*df.columns))
+        return df
+
+    def read_days(self, name: str, batch: DataFrame) -> DataFrame:
+        """The fact's rows of the days that occur in ``batch``, which has the fact's date column.
+
+        The days, at most one for each calendar day, are collected, so the scan
+        names them and skips the files of all others.
+        """
+        column = DATE_COLUMNS[name]
+        days = [r[0] for r in batch.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+        return self.read(name).where(F.col(column).isin(days) if days else F.lit(False))
+
+    def retire(self, name: str, months: list, before: str) -> None:
+        """Leave out the fact's rows of the given months that were stored before ``before``.
+
+        Rows of these months that are loaded later count until they are retired in turn.
+        """
+        rows = self.spark.createDataFrame([(month, before) for month in months], "month date, before string")
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/retired/{now_mark()}")
+
+    def _retired(self, name: str) -> list[Row]:
+        """Each retired month with its end and the last time it was retired."""
+        path = f"{self.root}/{name}/retired/*"
+        if not _exists(self.spark, path):
+            return []
+        rows = self.spark.read.schema("month date, before string").parquet(path)
+        return rows.groupBy("month").agg(F.add_months("month", 1).alias("end"), F.max("before").alias("before")).collect()
+
+    def _without(self, df: DataFrame, name: str, retired: list[Row], stored: Column) -> DataFrame:
+        for month in retired:
+            day = F.col(DATE_COLUMNS[name])
+            df = df.where((day < F.lit(month.month)) | (day >= F.lit(month.end)) | day.isNull() | (stored >= month.before))
         return df
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new batch of ``name``; returns the written rows,
         read back, so later reads do not recompute them."""
-        path = f"{self._batches(name)}/load={self.load}/batch=b{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        path = f"{self._batches(name)}/load={self.load}/batch={now_mark()}"
+        day = DATE_COLUMNS.get(name)
+        if day is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            # One file for each day, or several for a very large one.
+            rows.hint("rebalance", day).write.mode("errorifexists").partitionBy(day).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_side(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows of a side output (such as quarantined records) as a batch."""
@@ -120,12 +167,13 @@ class Warehouse:
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
         """Write a new complete version of ``name``, made from all its rows so far, and make it current."""
+        stored = now_mark()
         added = self._added(name)
         held = [] if added is None else [r[0] for r in added.select("batch").distinct().collect()]
         current = self._current(name)
         number = current.number + 1 if current else 1
         path = f"{self.root}/{name}/version={uuid.uuid4().hex}"
         table.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(number, path, held)], POINTER).coalesce(1) \
+        self.spark.createDataFrame([(number, path, held, stored)], POINTER).coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self._pointer(name)}/{number:09d}")
         return self.spark.read.parquet(path)
