@@ -8,10 +8,10 @@ import tempfile
 from conftest import data_dir, rows
 from pyspark.sql import functions as F
 
-from tezgah.operators import archive, history
+from tezgah.operators import archive, history, loaders
 from tezgah.plans import more_jobs as mj
 from tezgah.sources.tables import read_table
-from tezgah.sources.warehouse import Warehouse
+from tezgah.sources.warehouse import MOST_CHANGES, Warehouse
 
 DAY = dt.date(2025, 12, 30)
 
@@ -59,6 +59,29 @@ def test_a_purge_writes_no_remaining_row(spark):
     assert wh.read("price_snapshots").count() == left.count()
 
 
+def test_loads_write_only_changed_listings(spark):
+    wh = _warehouse(spark)
+    given = wh.read("market_products").dropDuplicates(["market", "market_sku"])
+    count = given.count()
+    some = given.orderBy("market", "market_sku").limit(3).collect()
+    offers = [(r.market, r.market_sku, i, 0, 0, r.market_name + " yeni" * (i > 0), r.brand, r.volume) for i, r in enumerate(some)]
+    offers.append(("m", "new", 9, 0, 0, "n", None, None))
+    offers = spark.createDataFrame(offers, "market string, market_sku string, seq long, item_pos int, depot_pos int, "
+                                           "market_name string, brand string, volume string")
+    changed = wh.append("market_products", loaders.changed_listings(offers, wh.read("market_products")))
+    assert sorted(r.market_sku for r in changed.collect()) == sorted([some[1].market_sku, some[2].market_sku, "new"])
+    assert loaders.changed_listings(offers, wh.read("market_products")).count() == 0
+    want = sorted(rows(loaders.upsert_listings(offers, given)), key=repr)
+    assert len(want) == count + 1 and sorted(rows(wh.read("market_products")), key=repr) == want
+    wh.settle("market_products")
+    assert wh.current_version("market_products") is None
+    for _ in range(MOST_CHANGES):
+        wh.append("market_products", changed.limit(0).union(changed.limit(1)))
+    wh.settle("market_products")
+    assert wh.current_version("market_products")
+    assert sorted(rows(wh.read("market_products")), key=repr) == want
+
+
 def test_archives_keep_every_title(spark):
     # Made-up titles that a careless CSV file would break.
     titles = ["a\nb", "c\r\nd", "e\rf", ' "quoted", and, more ', "back\\slash\\", "", None, "ışık  ÇAY ", "#x", "'", '"']

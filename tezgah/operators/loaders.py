@@ -7,9 +7,9 @@ with a broadcast day list, so a daily load reads one day of a fact that is
 partitioned by day rather than the whole history. Loading the same batch a
 second time finds every key stored and inserts nothing.
 
-The listing dimension is merged with a full outer join on its key and
-written as a new version; applying the same batch twice gives the same
-table.
+The listing dimension is merged with a full outer join on its key; applying the
+same batch twice gives the same table. A load only writes the listings that it
+adds or changes.
 """
 
 from __future__ import annotations
@@ -82,6 +82,13 @@ def upsert_listings(offers: DataFrame, products: DataFrame) -> DataFrame:
         F.col("product_id"))
 
 
+def changed_listings(offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Only those rows of :func:`upsert_listings` that a batch of valid offers adds or changes."""
+    keys = offers.select("market", "market_sku").distinct()
+    known = products.join(keys, ["market", "market_sku"], "left_semi")
+    return upsert_listings(offers, known).exceptAll(known.select(*products.columns))
+
+
 def new_appliance_prices(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Household price rows to insert: first per (source, sku, date) by the
     batch's ``order`` column, and only keys not stored yet."""

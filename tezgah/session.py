@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Facts have a folder for each day: list a year of them without a job of a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -3,7 +3,9 @@
 The given tables (``base``) are never modified. Appends to a fact go to new
 batch folders below ``root``, partitioned by the fact's day, so that a load that
 compares itself with one day reads that day's files only; a fact is read as the
-base table plus every appended batch. Months of a fact can be retired: a record
+base table plus every appended batch. Rows appended to a keyed table are
+changes: the newest row of a key counts, and now and then they are merged into a
+new version. Months of a fact can be retired: a record
 of a few bytes keeps readers out of them, and no remaining row is written anew. A table that is rewritten gets a new version folder, then a new
 numbered pointer that names the version and the batches it already holds. The
 highest number counts, so readers always see a complete version and a failed
@@ -22,6 +24,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tezgah.schemas import DATE_COLUMNS, TABLE_SCHEMAS
 from tezgah.sources.tables import read_table
@@ -31,6 +34,12 @@ POINTER = "number long, path string, batches array<string>, stored string"
 LOADS = "load string, stream string, batch_id long"
 DIRECT = "direct"
 """Load name of batches that count at once."""
+PARTITIONED = ["price_snapshots", "appliance_prices", "fuel_prices"]
+"""Facts whose batches are partitioned by day."""
+KEYS = {"market_products": ["market", "market_sku"]}
+"""Tables whose appended rows replace those with the same key."""
+MOST_CHANGES = 50
+"""Batches of changes that readers merge themselves before a new version holds them."""
 
 
 def now_mark() -> str:
@@ -70,10 +79,16 @@ class Warehouse:
 
     def _added(self, name: str) -> DataFrame | None:
         """Appended batches that count for this view, if there are any."""
-        if not _exists(self.spark, self._batches(name)):
+        reader = self.spark.read
+        if name in TABLE_SCHEMAS:  # known, so no file has to be opened to find out
+            places = T.StructType().add("load", "string").add("batch", "string")
+            reader = reader.schema(T.StructType(TABLE_SCHEMAS[name].fields + places.fields))
+        try:
+            added = reader.parquet(self._batches(name))
+        except AnalysisException:
             return None
         loads = [r.load for r in self.finished_loads().select("load").collect()]
-        return self.spark.read.parquet(self._batches(name)).where(F.col("load").isin(DIRECT, self.load, *loads))
+        return added.where(F.col("load").isin(DIRECT, self.load, *loads))
 
     def loaded(self, name: str) -> DataFrame:
         """Rows of a table that finished loads appended, with stream and batch_id."""
@@ -109,11 +124,16 @@ class Warehouse:
         if schema is not None:
             df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         retired = self._retired(name)
-        df = self._without(df, name, retired, F.lit(current.stored if current else ""))
+        since = F.lit(current.stored if current else "")
+        df = self._without(df, name, retired, since)
         added = self._added(name)
         if added is not None:
             if current is not None:
                 added = added.where(~F.col("batch").isin(current.batches))
+            if name in KEYS:
+                rows = df.withColumn("_stored", since).unionByName(added.select(*df.columns, F.col("batch").alias("_stored")))
+                newest = F.max_by(F.struct(*df.columns), "_stored").alias("row")
+                return rows.groupBy(*KEYS[name]).agg(newest).select("row.*")
             df = df.unionByName(self._without(added, name, retired, F.col("batch")).select(*df.columns))
         return df
 
@@ -153,7 +173,7 @@ class Warehouse:
         """Write ``rows`` as a new batch of ``name``; returns the written rows,
         read back, so later reads do not recompute them."""
         path = f"{self._batches(name)}/load={self.load}/batch={now_mark()}"
-        day = DATE_COLUMNS.get(name)
+        day = DATE_COLUMNS[name] if name in PARTITIONED else None
         if day is None:
             rows.write.mode("errorifexists").parquet(path)
         else:
@@ -161,6 +181,13 @@ class Warehouse:
             rows.hint("rebalance", day).write.mode("errorifexists").partitionBy(day).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def settle(self, name: str) -> None:
+        """Merge a keyed table's changes into a new version once there are many."""
+        added, current = self._added(name), self._current(name)
+        batches = set() if added is None else {r[0] for r in added.select("batch").distinct().collect()}
+        if len(batches - set(current.batches if current else [])) > MOST_CHANGES:
+            self.replace(name, self.read(name))
+
     def write_side(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows of a side output (such as quarantined records) as a batch."""
         return self.append(name, rows)

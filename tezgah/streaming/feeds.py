@@ -108,6 +108,7 @@ def payload_loader(spark: SparkSession, root: str, wh: Warehouse, checkpoint: st
         household_jobs.ingest_household_tracked(load, payloads, basket, heal=False)
         fuel_jobs.ingest_fuel_day(load, payloads, sites)
         load.finish(stream, batch_id)
+        wh.settle("market_products")
         payloads.unpersist()
 
     query = (_stream(spark, root, "payloads", max_files).writeStream
