@@ -1,10 +1,13 @@
 """Vector searches against brute force, and conversations read back from their format."""
 
+import hashlib
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tezgah.llm import chat
+from tezgah.llm import chat, language_id
 from tezgah.llm.vantage_trees import nearest_products
 from tezgah.llm.voronoi_join import exact_top_products
 
@@ -69,3 +72,37 @@ def test_turns_in_order(spark):
                                   "conv_id long, turn int, role string, text string")
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.conversation_digests(turns).collect()}
     assert got == {1: (3, 1), 2: (1, 0)}
+
+
+def test_tree_search_keeps_the_smallest_of_equal_vectors(spark):
+    points = np.tile(np.random.default_rng(1).normal(size=(3, 7)), (200, 1))
+    data = spark.createDataFrame([(i, p.tolist(), "s") for i, p in enumerate(points)], VECTORS)
+    got = _rows(nearest_products(data.where("vec_id % 50 = 0"), data, 9, 1.0))
+    want = {}
+    for q in range(0, 600, 50):
+        best = max(range(3), key=lambda kind: points[q] @ points[kind])
+        want[q] = [i for i in range(best, 600, 3) if i != q][:9]
+    assert {q: [r[2] for r in got if r[0] == q] for q in want} == want
+
+
+def test_digests_equal_plain_text(spark):
+    # Made-up turns; roles and texts imitate the template and its escapes.
+    odd = ["user", "assistant", "a\nb", "a\\nb", "a\\\nb\\", "<|im_end|>", "<\\|x\n\\\\n|>", "", "çğ\r\n"]
+    turns = [(i // 4, i % 4, odd[i % len(odd)] if i % 3 else "assistant", odd[i * 5 % len(odd)] + "t") for i in range(60)]
+    got = {r.conv_id: r for r in chat.conversation_digests(
+        spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
+    assert len(got) == 15
+    for conv, row in got.items():
+        mine = [(role, text) for c, _, role, text in turns if c == conv]
+        loss = "".join(text for role, text in mine if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in mine)
+        assert (row.n_turns, row.loss_chars) == (len(mine), len(loss))
+        assert row.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_marks_alone_have_no_language():
+    model = language_id.Model(["en"], [np.zeros((1, 1 << language_id.TABLE_BITS), np.float32)] * 2,
+                              np.ones((len(language_id.SCRIPTS) + 1, 1), bool))
+    texts = pd.Series(["word", "́́", "䷀", None, "12 é"])
+    assert list(language_id._label(texts, model, 1.0)["lang_pred"]) == ["en", "und", "und", "und", "en"]

@@ -8,7 +8,8 @@ once, for the paths that are kept.
 
 The template writes a turn as `<|im_start|>role`, a line feed, the text and
 `<|im_end|>`. Inside texts, `<|` becomes `<\\|`, and any backslashes already there
-gain one, so no text can end its turn and reading takes one away again.
+gain one, so no text can end its turn and reading takes one away again. A role
+stands on one line: its line feeds become `\\n`, and its backslashes are doubled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def one_line(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def several_lines(role: Column) -> Column:
+    # Pairs of backslashes are taken from the left, so a backslash that is left begins `\n`.
+    parts = F.split(role, r"\\\\")
+    return F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def as_reply_tree(turns: DataFrame) -> DataFrame:
     """Chain turns (conv_id, turn, role, text) into trees without branches.
 
@@ -87,11 +98,11 @@ def format_conversations(messages: DataFrame, keep: int | None = 1) -> DataFrame
 
     Messages have (tree, node, parent, score, role, text); (tree, node) is
     unique, and messages without tree or node are left out. Null texts and roles
-    are empty, and line feeds in a role become blanks.
+    are empty.
     loss_turns says for each turn whether its text counts for the loss:
     assistant texts do. Extra columns are ignored.
     """
-    role = F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "\n", " ")
+    role = one_line(escape(F.coalesce("role", F.lit(""))))
     turn = F.concat(F.lit(START), role, F.lit("\n"), escape(F.coalesce("text", F.lit(""))), F.lit(END))
     turns = (leaf_paths(messages, keep).join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
              .select("tree", "path_rank", F.struct(
@@ -107,7 +118,7 @@ def read_turns(formatted: Column) -> Column:
     whole = r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$"
     turns = F.split(formatted, r"<\|im_end\|>")
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), lambda turn: F.struct(
-        unescape(F.regexp_extract(turn, whole, 1)).alias("role"),
+        unescape(several_lines(F.regexp_extract(turn, whole, 1))).alias("role"),
         unescape(F.regexp_extract(turn, whole, 2)).alias("text")))
 
 

@@ -265,6 +265,7 @@ def _label(column: pd.Series, model: Model, switch: float) -> pd.DataFrame:
                                    labels[first].tolist()):
             spans[doc].append({"start": a, "end": b, "lang": model.languages[lang]})
         total = letters.sum(axis=1)
-        found = [(model.languages[k], float(n / t), s) if t else ("und", 0.0, [])
-                 for k, n, t, s in zip(letters.argmax(axis=1), letters.max(axis=1), total, spans)]
+        # Marks that belong to letters, such as accents, make no language on their own.
+        found = [(model.languages[k], float(n / t), s) if t and any(map(str.isalpha, text)) else ("und", 0.0, [])
+                 for k, n, t, s, text in zip(letters.argmax(axis=1), letters.max(axis=1), total, spans, texts)]
     return pd.DataFrame(found, columns=["lang_pred", "score", "spans"], index=column.index)

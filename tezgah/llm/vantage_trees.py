@@ -31,6 +31,7 @@ class VantageTree:
     def __init__(self, points: np.ndarray, norm: float, leaf: int = LEAF):
         short = norm**2 - (points**2).sum(axis=1)
         self.points, self.norm, self.leaf = points, norm, leaf
+        self.unit = max(norm**2, 1e-300) * 2.0**-42
         self.extended = np.hstack([points, np.sqrt(np.maximum(short, 0))[:, None]])
         self.root = self._split(np.arange(len(points)), np.random.default_rng(len(points)))
 
@@ -58,7 +59,8 @@ class VantageTree:
                 new[own[who][:, None] == node] = -np.inf
                 new = np.hstack([score[who], new])
                 rows = np.hstack([found[who], np.broadcast_to(node, (len(who), len(node)))])
-                best = np.argpartition(-new, k - 1, axis=1)[:, :k]
+                # Equal vectors can differ in the last bits of their products; rows are in order of their ids.
+                best = np.lexsort((rows, -np.round(new / self.unit)), axis=1)[:, :k]
                 score[who] = np.take_along_axis(new, best, axis=1)
                 found[who] = np.take_along_axis(rows, best, axis=1)
                 return
