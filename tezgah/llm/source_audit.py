@@ -68,13 +68,13 @@ def _count(docs: DataFrame, shared: Broadcast | None, before: int = 0, length: i
         bits = shared.value if shared else None
         known, counts = {}, {}
 
-        def passed_on() -> pa.RecordBatch:
-            rows = [(*group, term, n) for group, terms in counts.items() for term, n in terms.items() if term is not None]
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for group, terms in counts.items():
+                terms.pop(None, None)
+                columns = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in group]
+                columns += [pa.array(list(terms), pa.binary()), pa.array(list(terms.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n"])
             counts.clear()
-            lang, source, term, n = zip(*rows) if rows else [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(source, pa.string()),
-                                               pa.array(term, pa.binary()), pa.array(n, pa.int64())],
-                                              ["lang", "source", "term", "n"])
 
         for batch in batches:
             for lang, source, raw in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), text_bytes(batch["text"])):
@@ -90,8 +90,8 @@ def _count(docs: DataFrame, shared: Broadcast | None, before: int = 0, length: i
                 else:
                     own.update(set(map(known[lang].__getitem__, set().union(*words))))
             if sum(map(len, counts.values())) > ENTRIES:
-                yield passed_on()
-        yield passed_on()
+                yield from passed_on()
+        yield from passed_on()
 
     return docs.mapInArrow(count, "lang string, source string, term binary, n long")
 
