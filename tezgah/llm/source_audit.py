@@ -25,7 +25,7 @@ from tezgah.llm.storage import stored
 from tezgah.llm.words import text_bytes, word_lists
 
 TERM = re.compile(rb"[a-z\x80-\xff]+")
-FIRST = 4
+FIRST = 6
 """Bytes of the first prefixes; each level doubles them."""
 SLOTS = 1 << 27
 """Bits that remember frequent prefixes. Prefixes that share a bit are read further together, which costs time only."""
