@@ -2,17 +2,17 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers as they are usually written. A character tagger learns from those
-spans, some of them rewritten with other separators, and finds more. What it
-proposes must still be possible: a card number has a valid check digit, for
-example. No kind can do without a digit or an @, so the tagger only reads the
-surroundings of those. It reads them in overlapping windows. Where windows
-overlap, their scores are averaged before one path of tags is chosen for the
-whole stretch.
+spans, most of them rewritten in other notations, and finds more, such as a name
+and a host with "at" and "dot" between them. What it proposes must still be possible: a card
+number has a valid check digit, for example. It reads every character, in
+overlapping windows. Each character's scores come from the window in which it
+lies further from the edge, and one path of tags is chosen for the whole text.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,24 +20,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tezgah.llm.notations import plain_number, rewritten
 from tezgah.llm.storage import expect_long_texts
 from tezgah.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-WINDOW = 96
-STRIDE = 48
-MARGIN = 32
-"""Characters read on either side of a digit or @."""
-SAMPLE = 600
-"""Windows of each kind, and of none, that the tagger learns from."""
+WINDOW = 320
+EDGE = 16
+"""Characters at either end of a window that a neighbouring window reads with more around them."""
+STRIDE = WINDOW - 2 * EDGE
+PART = 900 * STRIDE
+"""Characters whose scores are in memory at a time; a longer text is read in parts that overlap, by the same windows."""
+SAMPLE = 500
+"""Windows of each kind, with other numbers and with none, that the tagger learns from."""
+SHOWN = 80
+"""Characters of each of those windows; what it learns there holds in longer ones."""
+VARIANTS = 4
+"""Times that each of those windows is shown, once as it is and then rewritten."""
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ANCHOR = re.compile(r"[0-9@]")
+_NUMBER = re.compile(r"[0-9][0-9 ().,:/-]{4,}[0-9]")
+_SPELLED = re.compile(r"[a-z0-9._%+-]+(?: ?(?:@|[(\[](?:at|@)[)\]]) ?[a-z0-9-]+(?:(?:\.| ?[(\[](?:dot|\.)[)\]] ?| dot | \. )[a-z0-9-]+)+"
+                      r"| at [a-z0-9-]+(?:(?: ?[(\[]dot[)\]] ?| dot )[a-z0-9-]+)+)", re.IGNORECASE)
 _DIGITS = re.compile(r"[0-9]")
-_OWN = " \n@.+-()_%,:;/='\"#*"
+_GROUPS = re.compile(r"(?:\+|\()?[0-9]+(?:(?: - |  | dot | \. |\) ?|[(\[]\.[)\]]|[-._/, ])\(?[0-9]+)+", re.IGNORECASE)
+_OWN = " \n@.+-()[]_%,:;/='\"#*atdo"
 _SYMBOL = np.full(128, 4, np.uint8)
 for _first, _last, _symbol in (("0", "9", 1), ("a", "z", 2), ("A", "Z", 3)):
     _SYMBOL[ord(_first):ord(_last) + 1] = _symbol
@@ -88,124 +98,128 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text near a digit or @; parts that touch are one."""
-    parts: list[tuple[int, int]] = []
-    for found in _ANCHOR.finditer(text):
-        start, end = max(0, found.start() - MARGIN), min(len(text), found.end() + MARGIN)
-        if parts and start <= parts[-1][1]:
-            parts[-1] = parts[-1][0], end
-        else:
-            parts.append((start, end))
-    return parts
-
-
 def _symbols(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     return np.where(codes < 128, _SYMBOL[np.minimum(codes, 127)], 2)
 
 
-def _rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> str:
-    """The same text with other separators inside numbers; lengths stay."""
-    chars = list(text)
-    for kind, start, end in spans:
-        if kind in ("card", "phone") and rng.random() < 0.5:
-            mark = rng.choice([".", "/", " ", "-"])
-            for i in range(start, end):
-                if chars[i] in " -." and chars[i - 1] != ")":
-                    chars[i] = mark
-            if chars[start] == "+":
-                chars[start] = " "
-    return "".join(chars)
+def _examples(text: str) -> Iterator[tuple[str, str]]:
+    """(window, kind) around each span and other number of a text, and at one more place."""
+    spans = pattern_spans(text)
+    spans += [("number", *m.span()) for m in _NUMBER.finditer(text)
+              if all(m.end() <= a or m.start() >= b for _, a, b in spans)]
+    for kind, start, end in [*spans, ("none", len(text) // 2, len(text) // 2)]:
+        shift = zlib.crc32(text[start:end + 20].encode("utf-8", "surrogatepass")) % (SHOWN // 2)
+        yield text[max(0, start - shift):][:SHOWN], kind
+
+
+def _labelled(part: str, rng: np.random.Generator, change: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and tags of a window, with its spans rewritten if asked, and at times a plain number added."""
+    spans = [s for s in pattern_spans(part) if s[0] != "card"]
+    spans += [("card", *m.span()) for m in _CARD.finditer(part) if 16 <= len(_DIGITS.findall(m.group())) <= 19]
+    symbols, tags, done = [], [], 0
+
+    def add(piece: str, tag: int = 0) -> None:
+        symbols.append(_symbols(piece))
+        tags.append(np.full(len(piece), tag))
+        if tag:
+            tags[-1][:1] -= 1
+
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start >= done:
+            add(part[done:start])
+            add(rewritten(kind, part[start:end], rng) if change else part[start:end], 2 * KINDS.index(kind) + 2)
+            done = end
+    gap = part.find(" ", done)
+    if change and gap >= 0:
+        add(f"{part[done:gap]} {plain_number(rng)}")
+        done = gap
+    add(part[done:] + "\0" * SHOWN)
+    return np.concatenate(symbols)[:SHOWN], np.concatenate(tags)[:SHOWN]
 
 
 def learn_personal_data(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
-    """Train a tagger on at most `sample` windows of each kind, and of none, chosen by a hash.
+    """Train a tagger on at most `sample` windows of each kind, of other numbers, and of neither, chosen by a hash.
 
     Card-shaped numbers count as cards here whatever their check digit, which
-    is tested later. Without any digit or @ in the texts there is no tagger.
+    is tested later. Where the patterns find nothing there is no tagger.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        least: dict[str, dict[str, int]] = {}
         for batch in batches:
-            rows = []
             for text in batch["text"]:
-                for start, end in _stretches(text or ""):
-                    part = text[start:min(end, start + WINDOW)]
-                    spans = pattern_spans(part)
-                    rows.append((part, spans[0][0] if spans else "none"))
-            yield pd.DataFrame(rows, columns=["part", "kind"])
+                for part, kind in _examples(text or ""):
+                    least.setdefault(kind, {})[part] = zlib.crc32(part.encode("utf-8", "surrogatepass"))
+            for kind, parts in least.items():
+                least[kind] = dict(sorted(parts.items(), key=lambda p: (p[1], p[0]))[:sample])
+        rows = [(part, kind, rank) for kind, parts in least.items() for part, rank in parts.items()]
+        yield pd.DataFrame(rows, columns=["part", "kind", "rank"])
 
     expect_long_texts(docs.sparkSession)
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("part"), "part")
-    near = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    rows = (near.mapInPandas(cut, "part string, kind string").distinct()
+    order = Window.partitionBy("kind").orderBy("rank", "part")
+    rows = (docs.select("text").mapInPandas(cut, "part string, kind string, rank long").distinct()
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).toPandas())
-    if rows.empty:
+    if not rows["kind"].isin(KINDS).any():
         return None
-    rng, x, y = np.random.default_rng(3), [], []
-    for part in rows.sort_values(["kind", "place"])["part"]:
-        spans = [s for s in pattern_spans(part) if s[0] != "card"]
-        spans += [("card", *m.span()) for m in _CARD.finditer(part) if 16 <= len(_DIGITS.findall(m.group())) <= 19]
-        symbols, tags = np.zeros(WINDOW, np.uint8), np.zeros(WINDOW, np.int64)
-        symbols[:len(part)] = _symbols(_rewritten(part, spans, rng))
-        for kind, start, end in spans:
-            start += part[start] == "+" and symbols[start] == _SYMBOL[32]
-            tags[start:end] = 2 * KINDS.index(kind) + 2
-            tags[start] -= 1
-        x.append(symbols)
-        y.append(tags)
+    rng, parts = np.random.default_rng(3), rows.sort_values(["kind", "place"])["part"]
+    shown = [_labelled(part, rng, variant > 0) for variant in range(VARIANTS) for part in parts]
     tagger = Tagger(5 + len(_OWN), 2 * len(KINDS) + 1)
-    tagger.fit(np.array(x), np.array(y))
+    tagger.fit(*map(np.array, zip(*shown)))
     return tagger
 
 
+def _tags(parts: list[np.ndarray], tagger: Tagger) -> Iterator[np.ndarray]:
+    """The best tags of each array of symbols, the windows of all of them read together."""
+    counts = [1 + max(0, -(-(len(p) - WINDOW) // STRIDE)) for p in parts]
+    windows = np.concatenate([
+        np.lib.stride_tricks.sliding_window_view(np.pad(p, (0, (n - 1) * STRIDE + WINDOW - len(p))), WINDOW)[::STRIDE]
+        for p, n in zip(parts, counts)])
+    score = np.concatenate([tagger.emissions(windows[i:i + 512].T).transpose(1, 0, 2)
+                            for i in range(0, len(windows), 512)])
+    first = 0
+    for part, count in zip(parts, counts):
+        own = score[first:first + count]
+        middle = own[:, EDGE:-EDGE].reshape(-1, own.shape[2])
+        yield tagger.decode(np.concatenate([own[0, :EDGE], middle, own[-1, -EDGE:]])[:len(part)])
+        first += count
+
+
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """What the tagger finds in each text, windows of all texts read together."""
-    places, windows = [], []
-    for number, text in enumerate(texts):
-        for start, end in _stretches(text):
-            symbols = _symbols(text[start:end])
-            first = len(windows)
-            for at in range(0, max(1, len(symbols) - WINDOW + STRIDE), STRIDE):
-                part = np.zeros(WINDOW, np.uint8)
-                cut = symbols[at:at + WINDOW]
-                part[:len(cut)] = cut
-                windows.append(part)
-            places.append((number, start, end, first, len(windows)))
+    """What the tagger finds in each text. A span belongs to the part of a long text in which it starts."""
     found: list[list[Span]] = [[] for _ in texts]
-    if not windows:
-        return found
-    stacked = np.array(windows)
-    score = np.concatenate([tagger.emissions(stacked[i:i + 1024].T).transpose(1, 0, 2)
-                            for i in range(0, len(stacked), 1024)])
-    trust = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None].astype(np.float32)
-    for number, start, end, first, last in places:
-        total = np.zeros((STRIDE * (last - first - 1) + WINDOW, score.shape[2]), np.float32)
-        weight = np.zeros((len(total), 1), np.float32)
-        for k, window in enumerate(range(first, last)):
-            total[k * STRIDE:k * STRIDE + WINDOW] += score[window] * trust
-            weight[k * STRIDE:k * STRIDE + WINDOW] += trust
-        mean = (total / weight)[:end - start]
-        if not mean[:, 1:].max() > mean[:, 0].min():
-            continue
-        tags = tagger.decode(mean)
-        for at in np.flatnonzero(tags % 2 == 1):
-            stop = at + 1
-            while stop < len(tags) and tags[stop] == tags[at] + 1:
-                stop += 1
-            found[number].append((KINDS[(tags[at] - 1) // 2], start + int(at), start + int(stop)))
+    held: list[tuple[int, int, int, np.ndarray]] = []
+
+    def read() -> None:
+        for (number, start, low, _), tags in zip(held, _tags([h[3] for h in held], tagger) if held else ()):
+            for at in np.flatnonzero(tags % 2 == 1):
+                stop = at + 1
+                while stop < len(tags) and tags[stop] == tags[at] + 1:
+                    stop += 1
+                if start <= low + at < start + PART:
+                    found[number].append((KINDS[(tags[at] - 1) // 2], low + int(at), low + int(stop)))
+        held.clear()
+
+    for number, text in enumerate(texts):
+        for start in range(0, len(text), PART):
+            low = max(0, start - 2 * STRIDE)
+            held.append((number, start, low, _symbols(text[low:start + PART + 2 * STRIDE])))
+            if sum(len(h[3]) for h in held) >= PART:
+                read()
+    read()
     return found
 
 
 def _accepted(text: str, proposed: list[Span], base: list[Span]) -> list[Span]:
-    """Proposals that stand alone, are possible, and touch no pattern's span."""
-    kept = []
+    """Proposals that are possible and touch no pattern's span, with their ends moved to those of the whole notation."""
+    kept: list[Span] = []
     for kind, start, end in proposed:
-        whole = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum())
-        shape = kind != "email" or re.fullmatch(r"[^@\s]+ ?@ ?[^@\s]+\.[^@\s]+", text[start:end])
-        apart = all(end <= a or start >= b for _, a, b in base)
-        if whole and shape and apart and _possible(kind, text[start:end]):
-            kept.append((kind, start, end))
+        low = max(0, start - SHOWN)
+        for found in (_SPELLED if kind == "email" else _GROUPS).finditer(text[low:end + SHOWN]):
+            a, b = low + found.start(), low + found.end()
+            whole = not (text[max(0, a - 1):a].isalnum() or text[b:b + 1].isalnum())
+            apart = all(b <= x or a >= y for _, x, y in base + kept)
+            if a < end and b > start and whole and apart and _possible(kind, found.group()):
+                kept.append((kind, a, b))
     return kept
 
 

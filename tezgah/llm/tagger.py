@@ -1,4 +1,8 @@
-"""A character tagger: bidirectional LSTM with CRF transitions, trained in numpy."""
+"""A character tagger: bidirectional LSTM with CRF transitions, trained in numpy.
+
+Its curves are softsigns, x / (1 + |x|), in place of tanh: they take a sixth of
+the time, which decides whether whole texts can be read.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,11 @@ import numpy as np
 HIDDEN = 16
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _bend(x: np.ndarray) -> np.ndarray:
+    """Softsign of x, whose slope is the square of what it leaves to 1."""
+    size = np.abs(x)
+    size += 1
+    return np.divide(x, size, out=size)
 
 
 def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -22,36 +29,48 @@ def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list | None
     h = c = np.zeros((x.shape[1], size), np.float32)
     out = np.empty((*x.shape, size), np.float32)
     for t, symbols in enumerate(x):
-        a = table[symbols] + h @ recur
-        gate, new = _sigmoid(a[:, :3 * size]), np.tanh(a[:, 3 * size:])
-        i, f, o = gate[:, :size], gate[:, size:2 * size], gate[:, 2 * size:]
-        before, last = c, h
-        c = f * c + i * new
-        squashed = np.tanh(c)
-        h = out[t] = o * squashed
+        a = h @ recur
+        a += table.take(symbols, axis=0)
+        bent = _bend(a)
+        gate = bent[:, :3 * size] * np.float32(0.5)
+        gate += np.float32(0.5)
+        new, before, last = bent[:, 3 * size:], c, h
+        c = gate[:, size:2 * size] * c
+        c += gate[:, :size] * new
+        squashed = _bend(c)
+        h = np.multiply(gate[:, 2 * size:], squashed, out=out[t])
         if keep is not None:
-            keep.append((symbols, last, before, i, f, o, new, squashed))
+            keep.append((symbols, last, before, gate, bent, squashed))
     return out
 
 
 def _learn(keep: list, into: np.ndarray, table: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the symbol table and the recurrent weights, back through time."""
-    d_table, d_recur = np.zeros_like(table), np.zeros_like(recur)
+    size, slopes = recur.shape[0], np.empty((len(keep), into.shape[1], recur.shape[1]), np.float32)
     dh = dc = np.zeros_like(into[0])
     for t in reversed(range(len(keep))):
-        symbols, last, before, i, f, o, new, squashed = keep[t]
+        _, _, before, gate, bent, squashed = keep[t]
         dh = dh + into[t]
-        dc = dc + dh * o * (1 - squashed**2)
-        da = np.hstack([dc * new * i * (1 - i), dc * before * f * (1 - f),
-                        dh * squashed * o * (1 - o), dc * i * (1 - new**2)])
-        np.add.at(d_table, symbols, da)
-        d_recur += last.T @ da
-        dh, dc = da @ recur.T, dc * f
-    return d_table, d_recur
+        dc = dc + dh * gate[:, 2 * size:] * (1 - np.abs(squashed))**2
+        da = slopes[t]
+        da[:, :size] = dc * bent[:, 3 * size:] / 2
+        da[:, size:2 * size] = dc * before / 2
+        da[:, 2 * size:3 * size] = dh * squashed / 2
+        da[:, 3 * size:] = dc * gate[:, :size]
+        da *= (1 - np.abs(bent))**2
+        dh, dc = da @ recur.T, dc * gate[:, size:2 * size]
+    slopes = slopes.reshape(-1, recur.shape[1])
+    symbols, last = (np.concatenate([k[i] for k in keep]) for i in (0, 1))
+    shown = (symbols == np.arange(len(table))[:, None]).astype(np.float32)
+    return shown @ slopes, last.T @ slopes
 
 
 class Tagger:
-    """Scores tags for each character of equally long windows of symbols."""
+    """Scores tags for each character of equally long windows of symbols.
+
+    Tag 0 is no span. Each kind of span has an odd tag for its first character
+    and the next even one for the others.
+    """
 
     def __init__(self, symbols: int, tags: int, hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
@@ -59,6 +78,8 @@ class Tagger:
                  "right": (symbols, 4 * hidden), "right_recur": (hidden, 4 * hidden),
                  "out": (2 * hidden + 1, tags), "move": (tags, tags)}
         self.weights = {k: (rng.standard_normal(s) * 0.3).astype(np.float32) for k, s in shape.items()}
+        for side in ("left", "right"):  # begin by remembering
+            self.weights[side][:, hidden:2 * hidden] += 3
 
     def emissions(self, x: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """Tag scores (time, batch, tag) for symbols (time, batch)."""
@@ -98,7 +119,7 @@ class Tagger:
             keep["right"], into[::-1, :, size:2 * size], w["right"], w["right_recur"])
         return loss, {k: g / batch for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, batch: int = 48, rate: float = 0.02) -> float:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.02) -> float:
         """Train on windows (count, time) by Adam; returns the last loss."""
         rng, loss = np.random.default_rng(11), 0.0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -116,7 +137,32 @@ class Tagger:
         return loss
 
     def decode(self, score: np.ndarray) -> np.ndarray:
-        """Best tags for the scores (time, tag) of one stretch of text."""
+        """Best tags for the scores (time, tag) of one text.
+
+        A bound shows where no span can pay for itself, however far it reaches.
+        The best path has tag 0 there, so only the parts between need a search.
+        """
+        move, tags = self.weights["move"], np.zeros(len(score), np.int64)
+        inside = move[1:, 1:].max(axis=0)
+        enter, leave = (move[0, 1:] - inside).max(), (move[1:, 0] - move[0, 0]).max()
+        gain = (score[:, 1:] + (inside - move[0, 0])).max(axis=1) - score[:, 0]
+        gain[0] = score[0, 1:].max() - score[0, 0] - enter
+        gain[-1] -= leave
+        total = np.cumsum(gain, dtype=np.float64)
+        before = total - gain
+        best = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(before)
+        open_ = np.flatnonzero(np.diff(best + enter + leave > -1e-3, prepend=False, append=False))
+        for start, end in zip(open_[::2], open_[1::2]):
+            low, high = max(0, start - 1), min(len(score), end + 1)
+            part = score[low:high].copy()
+            if start > 0:
+                part[0, 1:] = -1e6
+            if end < len(score):
+                part[-1, 1:] = -1e6
+            tags[low:high] = self._search(part)
+        return tags
+
+    def _search(self, score: np.ndarray) -> np.ndarray:
         best, came = score[0], []
         for row in score[1:]:
             all_ways = best[:, None] + self.weights["move"]
