@@ -16,7 +16,7 @@ def test_bounded_search_equals_a_search_of_everything():
             tagger = Tagger(3, 5, seed=lead)
             score = rng.standard_normal((length, 5)).astype(np.float32) * 2
             score[:, 0] += lead
-            assert tagger.decode(score).tolist() == tagger._search(score).tolist()
+            assert tagger.decode([score, score])[1].tolist() == tagger.search([score])[0].tolist()
 
 
 def test_tagger_finds_other_notations_in_unseen_documents(spark):

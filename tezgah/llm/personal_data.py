@@ -168,7 +168,7 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
     return tagger
 
 
-def _tags(parts: list[np.ndarray], tagger: Tagger) -> Iterator[np.ndarray]:
+def _tags(parts: list[np.ndarray], tagger: Tagger) -> list[np.ndarray]:
     """The best tags of each array of symbols, the windows of all of them read together."""
     counts = [1 + max(0, -(-(len(p) - WINDOW) // STRIDE)) for p in parts]
     windows = np.concatenate([
@@ -176,12 +176,13 @@ def _tags(parts: list[np.ndarray], tagger: Tagger) -> Iterator[np.ndarray]:
         for p, n in zip(parts, counts)])
     score = np.concatenate([tagger.emissions(windows[i:i + 512].T).transpose(1, 0, 2)
                             for i in range(0, len(windows), 512)])
-    first = 0
+    first, scores = 0, []
     for part, count in zip(parts, counts):
         own = score[first:first + count]
         middle = own[:, EDGE:-EDGE].reshape(-1, own.shape[2])
-        yield tagger.decode(np.concatenate([own[0, :EDGE], middle, own[-1, -EDGE:]])[:len(part)])
+        scores.append(np.concatenate([own[0, :EDGE], middle, own[-1, -EDGE:]])[:len(part)])
         first += count
+    return tagger.decode(scores)
 
 
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:

@@ -26,19 +26,20 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
 def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list | None = None) -> np.ndarray:
     """Hidden states (time, batch, hidden) of one LSTM over symbols (time, batch)."""
     size = recur.shape[0]
+    table, recur = (np.ascontiguousarray(w.reshape(-1, 4, size).transpose(1, 0, 2)) for w in (table, recur))
     h = c = np.zeros((x.shape[1], size), np.float32)
     out = np.empty((*x.shape, size), np.float32)
     for t, symbols in enumerate(x):
-        a = h @ recur
-        a += table.take(symbols, axis=0)
+        a = np.matmul(h, recur)
+        a += table.take(symbols, axis=1)
         bent = _bend(a)
-        gate = bent[:, :3 * size] * np.float32(0.5)
+        gate = bent[:3] * np.float32(0.5)
         gate += np.float32(0.5)
-        new, before, last = bent[:, 3 * size:], c, h
-        c = gate[:, size:2 * size] * c
-        c += gate[:, :size] * new
+        before, last = c, h
+        c = gate[1] * c
+        c += gate[0] * bent[3]
         squashed = _bend(c)
-        h = np.multiply(gate[:, 2 * size:], squashed, out=out[t])
+        h = np.multiply(gate[2], squashed, out=out[t])
         if keep is not None:
             keep.append((symbols, last, before, gate, bent, squashed))
     return out
@@ -46,19 +47,17 @@ def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list | None
 
 def _learn(keep: list, into: np.ndarray, table: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the symbol table and the recurrent weights, back through time."""
-    size, slopes = recur.shape[0], np.empty((len(keep), into.shape[1], recur.shape[1]), np.float32)
+    size = recur.shape[0]
+    slopes = np.empty((len(keep), into.shape[1], 4 * size), np.float32)
     dh = dc = np.zeros_like(into[0])
     for t in reversed(range(len(keep))):
         _, _, before, gate, bent, squashed = keep[t]
         dh = dh + into[t]
-        dc = dc + dh * gate[:, 2 * size:] * (1 - np.abs(squashed))**2
-        da = slopes[t]
-        da[:, :size] = dc * bent[:, 3 * size:] / 2
-        da[:, size:2 * size] = dc * before / 2
-        da[:, 2 * size:3 * size] = dh * squashed / 2
-        da[:, 3 * size:] = dc * gate[:, :size]
+        dc = dc + dh * gate[2] * (1 - np.abs(squashed))**2
+        da = np.stack([dc * bent[3] / 2, dc * before / 2, dh * squashed / 2, dc * gate[0]])
         da *= (1 - np.abs(bent))**2
-        dh, dc = da @ recur.T, dc * gate[:, size:2 * size]
+        slopes[t] = da.transpose(1, 0, 2).reshape(-1, 4 * size)
+        dh, dc = slopes[t] @ recur.T, dc * gate[1]
     slopes = slopes.reshape(-1, recur.shape[1])
     symbols, last = (np.concatenate([k[i] for k in keep]) for i in (0, 1))
     shown = (symbols == np.arange(len(table))[:, None]).astype(np.float32)
@@ -136,39 +135,53 @@ class Tagger:
                                     / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
         return loss
 
-    def decode(self, score: np.ndarray) -> np.ndarray:
-        """Best tags for the scores (time, tag) of one text.
+    def decode(self, scores: list[np.ndarray]) -> list[np.ndarray]:
+        """Best tags for the scores (time, tag) of each text.
 
         A bound shows where no span can pay for itself, however far it reaches.
         The best path has tag 0 there, so only the parts between need a search.
         """
-        move, tags = self.weights["move"], np.zeros(len(score), np.int64)
+        move = self.weights["move"]
         inside = move[1:, 1:].max(axis=0)
         enter, leave = (move[0, 1:] - inside).max(), (move[1:, 0] - move[0, 0]).max()
-        gain = (score[:, 1:] + (inside - move[0, 0])).max(axis=1) - score[:, 0]
-        gain[0] = score[0, 1:].max() - score[0, 0] - enter
-        gain[-1] -= leave
-        total = np.cumsum(gain, dtype=np.float64)
-        before = total - gain
-        best = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(before)
-        open_ = np.flatnonzero(np.diff(best + enter + leave > -1e-3, prepend=False, append=False))
-        for start, end in zip(open_[::2], open_[1::2]):
-            low, high = max(0, start - 1), min(len(score), end + 1)
-            part = score[low:high].copy()
-            if start > 0:
-                part[0, 1:] = -1e6
-            if end < len(score):
-                part[-1, 1:] = -1e6
-            tags[low:high] = self._search(part)
+        places, parts = [], []
+        for number, score in enumerate(scores):
+            gain = (score[:, 1:] + (inside - move[0, 0])).max(axis=1) - score[:, 0]
+            gain[0] = score[0, 1:].max() - score[0, 0] - enter
+            gain[-1] -= leave
+            total = np.cumsum(gain, dtype=np.float64)
+            best = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(total - gain)
+            turns = np.flatnonzero(np.diff(best + enter + leave > -1e-3, prepend=False, append=False))
+            for start, end in zip(turns[::2], turns[1::2]):
+                low, high = max(0, start - 1), min(len(score), end + 1)
+                part = score[low:high].copy()
+                if start > 0:
+                    part[0, 1:] = -1e6
+                if end < len(score):
+                    part[-1, 1:] = -1e6
+                places.append((number, low, high))
+                parts.append(part)
+        tags = [np.zeros(len(score), np.int64) for score in scores]
+        order = sorted(range(len(parts)), key=lambda i: -len(parts[i]))
+        for first in range(0, len(order), 256):
+            group = order[first:first + 256]
+            for i, found in zip(group, self.search([parts[i] for i in group])):
+                number, low, high = places[i]
+                tags[number][low:high] = found
         return tags
 
-    def _search(self, score: np.ndarray) -> np.ndarray:
-        best, came = score[0], []
-        for row in score[1:]:
-            all_ways = best[:, None] + self.weights["move"]
-            came.append(all_ways.argmax(axis=0))
-            best = all_ways.max(axis=0) + row
-        tags = [int(best.argmax())]
-        for row in reversed(came):
-            tags.append(int(row[tags[-1]]))
-        return np.array(tags[::-1])
+    def search(self, parts: list[np.ndarray]) -> list[np.ndarray]:
+        """Best tags for each array of scores, all searched together; the longest comes first."""
+        move, sizes = self.weights["move"].T, np.array([len(p) for p in parts])
+        going = [int((sizes > t).sum()) for t in range(sizes[0])]
+        best, came = np.stack([p[0] for p in parts]), [np.zeros((len(parts), len(move)), np.int8)]
+        for t in range(1, sizes[0]):
+            ways = best[:going[t], None] + move
+            came.append(ways.argmax(axis=2).astype(np.int8))
+            best[:going[t]] = ways.max(axis=2) + np.stack([p[t] for p in parts[:going[t]]])
+        now, tags = best.argmax(axis=1), [np.empty(n, np.int64) for n in sizes]
+        for t in reversed(range(sizes[0])):
+            for i in range(going[t]):
+                tags[i][t] = now[i]
+            now[:going[t]] = came[t][np.arange(going[t]), now[:going[t]]]
+        return tags
