@@ -96,15 +96,19 @@ def snapshot_orphans(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     return per.join(keys, ["market", "market_sku"], "left_anti")
 
 
+def written_first() -> Column:
+    """The order in which snapshots of one key are preferred; the least counts."""
+    return F.struct(F.col("scraped_at"), F.col("price"), F.col("discounted_price").isNull(),
+                    F.col("discounted_price"), ~F.col("is_available"))
+
+
 def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per (market, market_sku, snapshot_date, location), NULL city a
     key of its own: the earliest written row; ties by smallest price, then a
     present and smaller discount, then available first."""
     cols = snapshots.columns
-    order = F.struct(F.col("scraped_at"), F.col("price"), F.col("discounted_price").isNull(),
-                     F.col("discounted_price"), ~F.col("is_available"))
     best = snapshots.groupBy(*SNAPSHOT_KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("r"))
+        F.min_by(F.struct(*[F.col(c) for c in cols]), written_first()).alias("r"))
     return best.select([F.col(f"r.{c}").alias(c) for c in cols])
 
 

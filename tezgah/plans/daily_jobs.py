@@ -79,28 +79,35 @@ def _fact(df: DataFrame, fact: str, keys: list[str], date: str, side: str) -> Da
                               discount.cast("decimal(12,3)").alias("discounted_price")).alias(side))
 
 
+def landed_facts(wh: Warehouse, payloads: DataFrame, offers: DataFrame) -> dict[str, DataFrame]:
+    """What the loads would insert from the payloads, and the valid offers in them, into empty facts, by table."""
+    basket = wh.read("basket_slots")
+    tracked = household_jobs.tracked_rows(hp.listing_rows(payloads), hp.price_checks(payloads, basket), basket)
+    tracked = bk.validate_appliances(tracked).where("valid").withColumn(
+        "order", F.struct("entry_pos", "slot", "seq", "item_pos"))
+    quotes = fuel_jobs.ordered_quotes(payloads, wh.read("fuel_sites"))
+    return {"price_snapshots": loaders.new_snapshots(offers, wh.read("price_snapshots").limit(0)),
+            "appliance_prices": loaders.new_appliance_prices(tracked, wh.read("appliance_prices").limit(0)),
+            "fuel_prices": loaders.new_fuel_prices(quotes, wh.read("fuel_prices").limit(0))}
+
+
 def reconcile_facts(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     """Per fact and day, how many stored keys agree with what the payloads hold.
 
     Keys that differ or were never stored go to ``unreconciled_facts`` with both
     sides' prices; no fact table changes.
     """
-    basket = wh.read("basket_slots")
-    snaps, appliances, fuel = (wh.read(t) for t in ("price_snapshots", "appliance_prices", "fuel_prices"))
     offers = grocery_jobs.validated_offers(payloads, wh.read("chain_aliases")).where("valid")
-    tracked = household_jobs.tracked_rows(hp.listing_rows(payloads), hp.price_checks(payloads, basket), basket)
-    tracked = bk.validate_appliances(tracked).where("valid").withColumn(
-        "order", F.struct("entry_pos", "slot", "seq", "item_pos"))
-    quotes = fuel_jobs.ordered_quotes(payloads, wh.read("fuel_sites"))
-    facts = [("snapshot", ["market", "market_sku", "location"], "snapshot_date", dedupe_snapshots(snaps),
-              loaders.new_snapshots(offers, snaps.limit(0))),
-             ("appliance", ["source", "sku"], "date", appliances,
-              loaders.new_appliance_prices(tracked, appliances.limit(0))),
-             ("fuel", ["provider", "city", "fuel_type"], "date", fuel, loaders.new_fuel_prices(quotes, fuel.limit(0)))]
+    landed = landed_facts(wh, payloads, offers)
+    facts = [("snapshot", ["market", "market_sku", "location"], "snapshot_date", "price_snapshots"),
+             ("appliance", ["source", "sku"], "date", "appliance_prices"),
+             ("fuel", ["provider", "city", "fuel_type"], "date", "fuel_prices")]
     sides = None
-    for fact, keys, date, stored, landed in facts:
+    for fact, keys, date, table in facts:
+        stored = wh.read(table)
+        stored = dedupe_snapshots(stored) if fact == "snapshot" else stored
         both = _fact(stored, fact, keys, date, "stored").unionByName(
-            _fact(landed, fact, keys, date, "landed"), allowMissingColumns=True)
+            _fact(landed[table], fact, keys, date, "landed"), allowMissingColumns=True)
         sides = both if sides is None else sides.unionByName(both)
     state = (F.when(F.col("landed").isNull(), "no_payload").when(F.col("stored").isNull(), "not_stored")
              .when(F.col("stored") == F.col("landed"), "same").otherwise("different"))
@@ -121,6 +128,12 @@ def run_compact_price_history(spark: SparkSession, root: str) -> DataFrame:
     return wh.replace("price_periods", price_index.price_periods(wh.read("price_snapshots")))
 
 
+def run_inflation_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each chain, household class and fuel adds to a month's overall price change."""
+    wh = _warehouse(spark, root)
+    return price_index.inflation_drivers(*[wh.read(t) for t in ("price_snapshots", "appliance_prices", "fuel_prices")])
+
+
 def run_monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
     return price_index.monthly_price_index(*[wh.read(t) for t in ("price_snapshots", "appliance_prices", "fuel_prices")])

@@ -5,8 +5,10 @@ batch folders below ``root``, partitioned by the fact's day, so that a load that
 compares itself with one day reads that day's files only; a fact is read as the
 base table plus every appended batch. Rows appended to a keyed table are
 changes: the newest row of a key counts, and now and then they are merged into a
-new version. Months of a fact can be retired: a record
-of a few bytes keeps readers out of them, and no remaining row is written anew. A table that is rewritten gets a new version folder, then a new
+new version. Months of a fact can be retired: a record of a few bytes keeps
+readers out of them, and no remaining row is written anew. Days are replaced in
+the same way, by a batch and a record that retires what they held before. A
+table that is rewritten gets a new version folder, then a new
 numbered pointer that names the version and the batches it already holds. The
 highest number counts, so readers always see a complete version and a failed
 rewrite leaves the previous one in force. A load that must count whole or not at
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -31,6 +34,7 @@ from tezgah.sources.tables import read_table
 
 
 POINTER = "number long, path string, batches array<string>, stored string"
+RETIRED = "start date, end date, before string, load string"
 LOADS = "load string, stream string, batch_id long"
 DIRECT = "direct"
 """Load name of batches that count at once."""
@@ -88,6 +92,7 @@ class Warehouse:
         except AnalysisException:
             return None
         loads = [r.load for r in self.finished_loads().select("load").collect()]
+        loads += [load for r in self._retired(name) for load in r.loads]
         return added.where(F.col("load").isin(DIRECT, self.load, *loads))
 
     def loaded(self, name: str) -> DataFrame:
@@ -152,21 +157,39 @@ class Warehouse:
 
         Rows of these months that are loaded later count until they are retired in turn.
         """
-        rows = self.spark.createDataFrame([(month, before) for month in months], "month date, before string")
+        self._retire(name, [(month, (month.replace(day=1) + timedelta(days=31)).replace(day=1)) for month in months], before)
+
+    def _retire(self, name: str, spans: list[tuple[date, date]], before: str, load: str | None = None) -> None:
+        rows = self.spark.createDataFrame([(*span, before, load) for span in spans], RETIRED)
         rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/retired/{now_mark()}")
 
+    def replace_days(self, name: str, rows: DataFrame, days: list[date]) -> None:
+        """Put ``rows``, which are of the given days, in place of all rows that the fact holds for these days.
+
+        One small record makes the new rows count and the old ones not, so
+        readers see either all or nothing of it. Other days are not written.
+        """
+        spans: list[tuple[date, date]] = []
+        for day in sorted(days):
+            first = spans.pop()[0] if spans and spans[-1][1] == day else day
+            spans.append((first, day + timedelta(days=1)))
+        if spans:
+            before, hidden = now_mark(), self.open_load()
+            hidden.append(name, rows)
+            self._retire(name, spans, before, hidden.load)
+
     def _retired(self, name: str) -> list[Row]:
-        """Each retired month with its end and the last time it was retired."""
+        """Each retired span of days, with the last time it was retired and the loads that took its place."""
         path = f"{self.root}/{name}/retired/*"
-        if not _exists(self.spark, path):
+        if name not in PARTITIONED or not _exists(self.spark, path):
             return []
-        rows = self.spark.read.schema("month date, before string").parquet(path)
-        return rows.groupBy("month").agg(F.add_months("month", 1).alias("end"), F.max("before").alias("before")).collect()
+        return self.spark.read.schema(RETIRED).parquet(path).groupBy("start", "end").agg(
+            F.max("before").alias("before"), F.collect_set("load").alias("loads")).collect()
 
     def _without(self, df: DataFrame, name: str, retired: list[Row], stored: Column) -> DataFrame:
-        for month in retired:
+        for span in retired:
             day = F.col(DATE_COLUMNS[name])
-            df = df.where((day < F.lit(month.month)) | (day >= F.lit(month.end)) | day.isNull() | (stored >= month.before))
+            df = df.where((day < F.lit(span.start)) | (day >= F.lit(span.end)) | day.isNull() | (stored >= span.before))
         return df
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
