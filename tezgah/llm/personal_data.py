@@ -174,8 +174,8 @@ def _tags(parts: list[np.ndarray], tagger: Tagger) -> list[np.ndarray]:
     windows = np.concatenate([
         np.lib.stride_tricks.sliding_window_view(np.pad(p, (0, (n - 1) * STRIDE + WINDOW - len(p))), WINDOW)[::STRIDE]
         for p, n in zip(parts, counts)])
-    score = np.concatenate([tagger.emissions(windows[i:i + 512].T).transpose(1, 0, 2)
-                            for i in range(0, len(windows), 512)])
+    score = np.concatenate([tagger.emissions(windows[i:i + 1024].T).transpose(1, 0, 2)
+                            for i in range(0, len(windows), 1024)])
     first, scores = 0, []
     for part, count in zip(parts, counts):
         own = score[first:first + count]

@@ -23,10 +23,15 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + np.squeeze(top, axis)
 
 
-def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """Hidden states (time, batch, hidden) of one LSTM over symbols (time, batch)."""
+def _by_gate(weights: np.ndarray, size: int) -> np.ndarray:
+    """Weights as (gate, from, to)."""
+    return np.ascontiguousarray(weights.reshape(-1, 4, size).transpose(1, 0, 2))
+
+
+def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list) -> np.ndarray:
+    """Hidden states (time, batch, hidden) of one LSTM over symbols (time, batch), with notes for learning."""
     size = recur.shape[0]
-    table, recur = (np.ascontiguousarray(w.reshape(-1, 4, size).transpose(1, 0, 2)) for w in (table, recur))
+    table, recur = _by_gate(table, size), _by_gate(recur, size)
     h = c = np.zeros((x.shape[1], size), np.float32)
     out = np.empty((*x.shape, size), np.float32)
     for t, symbols in enumerate(x):
@@ -40,8 +45,38 @@ def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list | None
         c += gate[0] * bent[3]
         squashed = _bend(c)
         h = np.multiply(gate[2], squashed, out=out[t])
-        if keep is not None:
-            keep.append((symbols, last, before, gate, bent, squashed))
+        keep.append((symbols, last, before, gate, bent, squashed))
+    return out
+
+
+def _read_both(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Twice the hidden states (time, direction, batch, hidden) of both LSTMs, the second from the end.
+
+    The same as two calls of `_read`, without notes and in a third of the time:
+    both directions share each step, in memory that is used again.
+    """
+    size, count = w["left_recur"].shape[0], x.shape[1]
+    tables = [_by_gate(w[side], size) for side in ("left", "right")]
+    recur = np.stack([_by_gate(w[f"{side}_recur"], size) for side in ("left", "right")]) / 2
+    out = np.empty((len(x), 2, count, size), np.float32)
+    a, b = np.empty((2, 2, 4, count, size), np.float32)
+    h, c, d = np.zeros((3, 2, count, size), np.float32)
+    for t in range(len(x)):
+        np.matmul(h[:, None], recur, out=a)
+        for table, symbols, into in zip(tables, (x[t], x[-1 - t]), b):
+            table.take(symbols, axis=1, out=into, mode="clip")
+        a += b
+        np.abs(a, out=b)
+        b += 1
+        a /= b
+        a[:, :3] += 1  # twice the gates
+        c *= a[:, 1]
+        c += np.multiply(a[:, 0], a[:, 3], out=d)
+        c /= 2
+        np.abs(c, out=d)
+        d += 1
+        np.divide(c, d, out=d)
+        h = np.multiply(a[:, 2], d, out=out[t])
     return out
 
 
@@ -83,13 +118,16 @@ class Tagger:
     def emissions(self, x: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """Tag scores (time, batch, tag) for symbols (time, batch)."""
         w = self.weights
-        notes = keep if keep is not None else {"left": None, "right": None}
-        left = _read(x, w["left"], w["left_recur"], notes["left"])
-        right = _read(x[::-1], w["right"], w["right_recur"], notes["right"])[::-1]
-        both = np.concatenate([left, right, np.ones((*x.shape, 1), np.float32)], axis=2)
-        if keep is not None:
-            keep["both"] = both
-        return both @ w["out"]
+        if keep is None:
+            both, size = _read_both(x.astype(np.intp), w), w["left_recur"].shape[0]
+            score = both[:, 0] @ (w["out"][:size] / 2)
+            score += both[::-1, 1] @ (w["out"][size:-1] / 2)
+            score += w["out"][-1]
+            return score
+        left = _read(x, w["left"], w["left_recur"], keep["left"])
+        right = _read(x[::-1], w["right"], w["right_recur"], keep["right"])[::-1]
+        keep["both"] = np.concatenate([left, right, np.ones((*x.shape, 1), np.float32)], axis=2)
+        return keep["both"] @ w["out"]
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log likelihood of tags y for symbols x, and its gradients."""
@@ -146,7 +184,12 @@ class Tagger:
         enter, leave = (move[0, 1:] - inside).max(), (move[1:, 0] - move[0, 0]).max()
         places, parts = [], []
         for number, score in enumerate(scores):
-            gain = (score[:, 1:] + (inside - move[0, 0])).max(axis=1) - score[:, 0]
+            none, *spans = np.ascontiguousarray(score.T)
+            gain = np.full(len(score), -np.inf, np.float32)
+            for span, value in zip(spans, inside - move[0, 0]):
+                span += value
+                np.maximum(gain, span, out=gain)
+            gain -= none
             gain[0] = score[0, 1:].max() - score[0, 0] - enter
             gain[-1] -= leave
             total = np.cumsum(gain, dtype=np.float64)
