@@ -1,7 +1,8 @@
 """A character tagger: bidirectional LSTM with CRF transitions, trained in numpy.
 
-Its curves are softsigns, x / (1 + |x|), in place of tanh: they take a sixth of
-the time, which decides whether whole texts can be read.
+Made to be fast, since it reads whole texts: its curves are softsigns, x / (1 + |x|),
+in place of tanh, its gates are straight lines from 0 to 1, and one gate decides
+both what a cell forgets and what it takes in.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 16
+SEARCHED = 1 << 18
+"""Characters, with what fills up shorter parts, whose tags are searched for together."""
 
 
 def _bend(x: np.ndarray) -> np.ndarray:
@@ -25,74 +28,75 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
 
 def _by_gate(weights: np.ndarray, size: int) -> np.ndarray:
     """Weights as (gate, from, to)."""
-    return np.ascontiguousarray(weights.reshape(-1, 4, size).transpose(1, 0, 2))
+    return np.ascontiguousarray(weights.reshape(-1, 3, size).transpose(1, 0, 2))
 
 
 def _read(x: np.ndarray, table: np.ndarray, recur: np.ndarray, keep: list) -> np.ndarray:
-    """Hidden states (time, batch, hidden) of one LSTM over symbols (time, batch), with notes for learning."""
+    """Hidden states (time, batch, hidden) of one LSTM over symbols (time, batch), with notes for learning.
+
+    Its gates say how much of the cell is kept, the rest being new, and how much is shown.
+    """
     size = recur.shape[0]
     table, recur = _by_gate(table, size), _by_gate(recur, size)
     h = c = np.zeros((x.shape[1], size), np.float32)
     out = np.empty((*x.shape, size), np.float32)
     for t, symbols in enumerate(x):
-        a = np.matmul(h, recur)
-        a += table.take(symbols, axis=1)
-        bent = _bend(a)
-        gate = bent[:3] * np.float32(0.5)
-        gate += np.float32(0.5)
+        a = np.matmul(h, recur) + table.take(symbols, axis=1)
+        gate, new = np.clip(a[:2], 0, 1), _bend(a[2])
         before, last = c, h
-        c = gate[1] * c
-        c += gate[0] * bent[3]
+        c = new + gate[0] * (c - new)
         squashed = _bend(c)
-        h = np.multiply(gate[2], squashed, out=out[t])
-        keep.append((symbols, last, before, gate, bent, squashed))
+        h = np.multiply(gate[1], squashed, out=out[t])
+        keep.append((symbols, last, before, gate, new, squashed))
     return out
 
 
 def _read_both(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    """Twice the hidden states (time, direction, batch, hidden) of both LSTMs, the second from the end.
+    """Hidden states (time, direction, batch, hidden) of both LSTMs, the second from the end.
 
-    The same as two calls of `_read`, without notes and in a third of the time:
-    both directions share each step, in memory that is used again.
+    The same as two calls of `_read`, without notes and in less time: both
+    directions share each step, in memory that is used again.
     """
     size, count = w["left_recur"].shape[0], x.shape[1]
     tables = [_by_gate(w[side], size) for side in ("left", "right")]
-    recur = np.stack([_by_gate(w[f"{side}_recur"], size) for side in ("left", "right")]) / 2
+    recur = np.stack([_by_gate(w[f"{side}_recur"], size) for side in ("left", "right")], axis=1)
     out = np.empty((len(x), 2, count, size), np.float32)
-    a, b = np.empty((2, 2, 4, count, size), np.float32)
+    a, b = np.empty((2, 3, 2, count, size), np.float32)
     h, c, d = np.zeros((3, 2, count, size), np.float32)
+    gates, new = a[:2], a[2]
     for t in range(len(x)):
-        np.matmul(h[:, None], recur, out=a)
-        for table, symbols, into in zip(tables, (x[t], x[-1 - t]), b):
-            table.take(symbols, axis=1, out=into, mode="clip")
+        np.matmul(h, recur, out=a)
+        for side, symbols in enumerate((x[t], x[-1 - t])):
+            for gate in range(3):
+                tables[side][gate].take(symbols, axis=0, out=b[gate, side], mode="clip")
         a += b
-        np.abs(a, out=b)
-        b += 1
-        a /= b
-        a[:, :3] += 1  # twice the gates
-        c *= a[:, 1]
-        c += np.multiply(a[:, 0], a[:, 3], out=d)
-        c /= 2
+        np.clip(gates, 0, 1, out=gates)
+        np.abs(new, out=d)
+        d += 1
+        new /= d
+        c -= new
+        c *= a[0]
+        c += new
         np.abs(c, out=d)
         d += 1
         np.divide(c, d, out=d)
-        h = np.multiply(a[:, 2], d, out=out[t])
+        h = np.multiply(a[1], d, out=out[t])
     return out
 
 
 def _learn(keep: list, into: np.ndarray, table: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the symbol table and the recurrent weights, back through time."""
     size = recur.shape[0]
-    slopes = np.empty((len(keep), into.shape[1], 4 * size), np.float32)
+    slopes = np.empty((len(keep), into.shape[1], 3 * size), np.float32)
     dh = dc = np.zeros_like(into[0])
     for t in reversed(range(len(keep))):
-        _, _, before, gate, bent, squashed = keep[t]
+        _, _, before, gate, new, squashed = keep[t]
         dh = dh + into[t]
-        dc = dc + dh * gate[2] * (1 - np.abs(squashed))**2
-        da = np.stack([dc * bent[3] / 2, dc * before / 2, dh * squashed / 2, dc * gate[0]])
-        da *= (1 - np.abs(bent))**2
-        slopes[t] = da.transpose(1, 0, 2).reshape(-1, 4 * size)
-        dh, dc = slopes[t] @ recur.T, dc * gate[1]
+        dc = dc + dh * gate[1] * (1 - np.abs(squashed))**2
+        da = np.stack([dc * (before - new), dh * squashed, dc * (1 - gate[0]) * (1 - np.abs(new))**2])
+        da[:2] *= (gate > 0) & (gate < 1)
+        slopes[t] = da.transpose(1, 0, 2).reshape(-1, 3 * size)
+        dh, dc = slopes[t] @ recur.T, dc * gate[0]
     slopes = slopes.reshape(-1, recur.shape[1])
     symbols, last = (np.concatenate([k[i] for k in keep]) for i in (0, 1))
     shown = (symbols == np.arange(len(table))[:, None]).astype(np.float32)
@@ -108,20 +112,20 @@ class Tagger:
 
     def __init__(self, symbols: int, tags: int, hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
-        shape = {"left": (symbols, 4 * hidden), "left_recur": (hidden, 4 * hidden),
-                 "right": (symbols, 4 * hidden), "right_recur": (hidden, 4 * hidden),
+        shape = {"left": (symbols, 3 * hidden), "left_recur": (hidden, 3 * hidden),
+                 "right": (symbols, 3 * hidden), "right_recur": (hidden, 3 * hidden),
                  "out": (2 * hidden + 1, tags), "move": (tags, tags)}
         self.weights = {k: (rng.standard_normal(s) * 0.3).astype(np.float32) for k, s in shape.items()}
-        for side in ("left", "right"):  # begin by remembering
-            self.weights[side][:, hidden:2 * hidden] += 3
+        for side in ("left", "right"):  # begin with open gates, and by remembering
+            self.weights[side][:, :2 * hidden] += np.repeat(np.float32([0.8, 0.5]), hidden)
 
     def emissions(self, x: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """Tag scores (time, batch, tag) for symbols (time, batch)."""
         w = self.weights
         if keep is None:
             both, size = _read_both(x.astype(np.intp), w), w["left_recur"].shape[0]
-            score = both[:, 0] @ (w["out"][:size] / 2)
-            score += both[::-1, 1] @ (w["out"][size:-1] / 2)
+            score = both[:, 0] @ w["out"][:size]
+            score += both[::-1, 1] @ w["out"][size:-1]
             score += w["out"][-1]
             return score
         left = _read(x, w["left"], w["left_recur"], keep["left"])
@@ -156,7 +160,7 @@ class Tagger:
             keep["right"], into[::-1, :, size:2 * size], w["right"], w["right_recur"])
         return loss, {k: g / batch for k, g in grads.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.02) -> float:
+    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 900, batch: int = 64, rate: float = 0.02) -> float:
         """Train on windows (count, time) by Adam; returns the last loss."""
         rng, loss = np.random.default_rng(11), 0.0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -206,8 +210,9 @@ class Tagger:
                 parts.append(part)
         tags = [np.zeros(len(score), np.int64) for score in scores]
         order = sorted(range(len(parts)), key=lambda i: -len(parts[i]))
-        for first in range(0, len(order), 256):
-            group = order[first:first + 256]
+        while order:
+            together = max(1, min(256, SEARCHED // len(parts[order[0]])))
+            group, order = order[:together], order[together:]
             for i, found in zip(group, self.search([parts[i] for i in group])):
                 number, low, high = places[i]
                 tags[number][low:high] = found
@@ -216,15 +221,17 @@ class Tagger:
     def search(self, parts: list[np.ndarray]) -> list[np.ndarray]:
         """Best tags for each array of scores, all searched together; the longest comes first."""
         move, sizes = self.weights["move"].T, np.array([len(p) for p in parts])
-        going = [int((sizes > t).sum()) for t in range(sizes[0])]
-        best, came = np.stack([p[0] for p in parts]), [np.zeros((len(parts), len(move)), np.int8)]
+        going = (sizes > np.arange(sizes[0])[:, None]).sum(axis=1)
+        score = np.empty((sizes[0], len(parts), len(move)), np.float32)
+        for i, part in enumerate(parts):
+            score[:len(part), i] = part
+        best, came = score[0], np.zeros(score.shape, np.int8)
         for t in range(1, sizes[0]):
             ways = best[:going[t], None] + move
-            came.append(ways.argmax(axis=2).astype(np.int8))
-            best[:going[t]] = ways.max(axis=2) + np.stack([p[t] for p in parts[:going[t]]])
-        now, tags = best.argmax(axis=1), [np.empty(n, np.int64) for n in sizes]
+            came[t, :going[t]] = ways.argmax(axis=2)
+            best[:going[t]] = ways.max(axis=2) + score[t, :going[t]]
+        now, tags = best.argmax(axis=1), np.empty(score.shape[:2], np.int64)
         for t in reversed(range(sizes[0])):
-            for i in range(going[t]):
-                tags[i][t] = now[i]
+            tags[t, :going[t]] = now[:going[t]]
             now[:going[t]] = came[t][np.arange(going[t]), now[:going[t]]]
-        return tags
+        return [tags[:size, i] for i, size in enumerate(sizes)]
