@@ -4,6 +4,7 @@ and the archive and retention runs repeated."""
 import json
 import random
 import tempfile
+import time
 
 import pytest
 from conftest import data_dir, rows
@@ -89,6 +90,40 @@ def test_candidates_grow_slower_than_pairs(spark):
     assert 200 <= count[0] and count[1] < 20 * count[0]
 
 
+def test_titles_sharing_stock_phrases_are_cheap(spark):
+    """Made-up titles of 600 goods in two chains that all end in the same long phrase."""
+    rng = random.Random(7)
+    goods = ["".join(rng.choices("abcdefghijklmnoprstuvyz", k=12)) for _ in range(600)]
+    listed = [(f"m{i % 2}", " ".join(["avantajli"] * 8 + ["boy"] * 8 + ["ekonomik"] * 8 + ["paket"] * 8 + [g])) for i, g in enumerate(goods)]
+    begun = time.monotonic()
+    found = names.matching_titles(spark.createDataFrame(listed, "market string, title string")).count()
+    assert found == 2 * 300 * 300
+    assert time.monotonic() - begun < 60
+
+
+def test_links_connect_what_similar_names_pairs(spark):
+    """Made-up listings: many copies of few titles, in one chain or several, of two brands."""
+    rng = random.Random(8)
+    titles = ["siyah cay 500 g", "siyah cay 500 gr", "yesil cay 1 kg", "toz seker 3 kg", "toz sekeri 3 kg", "zeytinyagi 2 l"]
+    listed = [(rng.choice("abc") if k < 4 else "a", str(i), titles[k], rng.choice(["x", "y", None]))
+              for i, k in enumerate(rng.choices(range(6), k=300))]
+    df = spark.createDataFrame(listed, "market string, market_sku string, market_name string, brand string")
+    brand = {(r[0], r[1]): r[3] for r in listed}
+    pairs = {((r[0], r[1]), (r[2], r[3])) for r in rows(names.similar_names(df))}
+    pairs = {p for p in pairs if brand[p[0]] and brand[p[0]] == brand[p[1]]}
+    links = {tuple(sorted((tuple(r.a), tuple(r.b)))) for r in names.similar_name_links(df, ("brand",)).collect()}
+
+    def groups(links):
+        group = {m: m for m in brand}
+        for a, b in links:
+            old, new = group[a], group[b]
+            group = {m: new if g == old else g for m, g in group.items()}
+        return {frozenset(m for m in group if group[m] == g) for g in set(group.values())}
+
+    assert links <= pairs and groups(links) == groups(pairs)
+    assert len(links) < 350 < len(pairs)
+
+
 def test_title_example():
     a = " ".join(sorted(names.normalize_title("Selpak Tuvalet Kağıdı 32li").split(" ")))
     b = " ".join(sorted(names.normalize_title("SELPAK 32 LI TUVALET KAGIDI").split(" ")))
