@@ -56,6 +56,14 @@ def test_listings_of_one_product_share_a_group(spark):
                    ("d", "1"): ("d", "1", 1, None, False), ("d", "2"): ("d", "2", 1, None, False)}
 
 
+def test_many_copies_of_one_product_share_a_group(spark):
+    """Made-up listings: one product 3,000 times in two chains, whose pairs number over two million."""
+    products = spark.createDataFrame([("ab"[i % 2], f"{i:04}", "Süt 1 L Pınar", "Pınar", "1 L", None) for i in range(3000)], LISTING)
+    links = catalog.product_links(products)
+    assert links.count() <= 3000
+    assert set(rows(catalog.link_product_catalog(products).select("group_market", "group_sku", "group_size"))) == {("a", "0000", 3000)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_catalog_covers_every_listing(spark, scale):
     products = read_table(spark, data_dir(scale), "market_products")
