@@ -110,3 +110,8 @@ def test_the_full_history_does_not_depend_on_the_purge(spark):
         whole = sorted(rows(history.full_price_history(None, snaps, products)), key=repr)
         assert sorted(rows(mj.run_full_price_history(spark, root)), key=repr) == whole
         assert sorted(rows(mj.run_full_price_history(spark, root, days=5)), key=repr) == whole
+
+
+def test_history_rows_travel_once_and_unsorted(spark):
+    snaps, products = (read_table(spark, data_dir("sf0.001"), t) for t in ("price_snapshots", "market_products"))
+    assert "rangepartitioning" not in _plan(history.full_price_history(None, snaps, products))
