@@ -115,3 +115,12 @@ def test_the_full_history_does_not_depend_on_the_purge(spark):
 def test_history_rows_travel_once_and_unsorted(spark):
     snaps, products = (read_table(spark, data_dir("sf0.001"), t) for t in ("price_snapshots", "market_products"))
     assert "rangepartitioning" not in _plan(history.full_price_history(None, snaps, products))
+
+
+def test_gaps_deal_the_days_once(spark):
+    day = dt.date(2025, 1, 1)  # made-up days, one of them stored twice
+    days = spark.createDataFrame([("a", "1", None, day + dt.timedelta(n)) for n in (0, 3, 3, 4, 6)],
+                                 "market string, market_sku string, location string, snapshot_date date")
+    gaps = history.listing_gaps(days)
+    assert _plan(gaps).count("Exchange ") == 1
+    assert sorted(r.days for r in gaps.collect()) == [1, 2]
