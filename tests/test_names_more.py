@@ -3,6 +3,7 @@ and the archive and retention runs repeated."""
 
 import json
 import random
+import re
 import tempfile
 import time
 
@@ -101,6 +102,20 @@ def test_titles_sharing_stock_phrases_are_cheap(spark):
     assert time.monotonic() - begun < 60
 
 
+def test_lcs_of_many_pairs_equals_one_by_one():
+    """Made-up texts below and above the length of a machine word."""
+    rng = random.Random(9)
+    a, b = (["".join(rng.choices("abc de", k=rng.randint(1, 200))) for _ in range(400)] for _ in range(2))
+    b[:100] = [t[3:] + "a" for t in a[:100]]
+    assert names.lcs_lengths(a, b).tolist() == [names.lcs_length(x, y) for x, y in zip(a, b)]
+
+
+def test_matches_are_scored_once(spark):
+    listed = spark.createDataFrame([("a", "siyah cay"), ("b", "siyah cay")], "market string, title string")
+    plan = names.matching_titles(listed)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[lcs_udf", plan)) == 1
+
+
 def test_links_connect_what_similar_names_pairs(spark):
     """Made-up listings: many copies of few titles, in one chain or several, of two brands."""
     rng = random.Random(8)
