@@ -147,3 +147,10 @@ def test_periods_of_listing_details(spark):
         ("m", "1", dt.date(2025, 9, 7), dt.date(2025, 9, 8), "Un!", None, "900 g", 1.0),
         ("m", "1", dt.date(2025, 9, 9), None, "Un!", None, "1 L", None)]
     assert cj.run_listing_history(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_repeated_snapshots_are_found_by_their_hash(spark):
+    snaps = read_table(spark, data_dir("sf0.001"), "price_snapshots")
+    found = history.dedupe_snapshots(snaps.union(snaps))
+    assert "Sort [_groupingexpression" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.columns == snaps.columns and found.count() == snaps.select(*history.SNAPSHOT_KEY).distinct().count()
