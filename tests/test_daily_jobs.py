@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tezgah.operators import price_index
 from tezgah.plans import daily_jobs, health_reports
-from tezgah.sources.tables import read_payloads
+from tezgah.sources.tables import read_payloads, read_table
 from tezgah.sources.warehouse import Warehouse
 
 
@@ -46,6 +46,20 @@ def test_a_day_runs_twice_and_then_reconciles(spark):
     assert days and all(r["not_stored"] == 0 for r in days if r["fact"] != "appliance")
 
 
+def test_repeated_snapshots_reconcile_in_one_shuffle(spark):
+    """Made-up prices: of a repeated key, the row written first counts."""
+    def row(sku, price, hour, off=None):
+        return "m", sku, dt.date(2025, 1, 1), None, Decimal(price), off and Decimal(off), True, dt.datetime(2025, 1, 1, hour)
+    schema = read_table(spark, data_dir("sf0.001"), "price_snapshots").schema
+    columns = ["market", "market_sku", "snapshot_date", "location", "price", "discounted_price", "is_available", "scraped_at"]
+    stored, landed = (spark.createDataFrame([dict(zip(columns, r)) for r in part], schema) for part in (
+        [row("a", 5, 9), row("a", 7, 8, 6), row("b", 3, 8)], [row("a", 7, 9, 6), row("c", 1, 9)]))
+    both = daily_jobs._compared(stored, landed, "snapshot", ["market", "market_sku", "location"], "snapshot_date")
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.key_1, r.stored and tuple(r.stored), r.landed and tuple(r.landed)) for r in both.collect()) == [
+        ("a", (7, 6), (7, 6)), ("b", (3, None), None), ("c", None, (1, None))]
+
+
 def test_index_of_made_up_prices(spark):
     def day(month, n=1):
         return dt.date(2025, month, n)

@@ -3,13 +3,16 @@ facts with landed payloads, and the price tables derived from the facts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tezgah.functions.groups import group_rows
 from tezgah.operators import basket as bk
 from tezgah.operators import health, loaders, price_index
 from tezgah.operators import household_pages as hp
-from tezgah.operators.history import dedupe_snapshots
+from tezgah.operators.history import written_first
 from tezgah.plans import fuel_jobs, grocery_jobs, household_jobs, more_jobs
 from tezgah.plans.health_reports import write_health_reports
 from tezgah.plans.history_reports import DEDUPE_SNAPSHOTS_SQL
@@ -70,13 +73,22 @@ def run_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:
     return daily_run(_warehouse(spark, root), payloads, day)
 
 
-def _fact(df: DataFrame, fact: str, keys: list[str], date: str, side: str) -> DataFrame:
-    discount = F.col("discounted_price") if "discounted_price" in df.columns else F.lit(None)
+def _compared(stored: DataFrame, landed: DataFrame, fact: str, keys: list[str], date: str) -> DataFrame:
+    """One row per key of a fact: the prices that are stored and those that landed, NULL where there are none."""
+    def prices(row: str | None = None) -> Column:
+        price, discount = (F.col(f"{row}.{c}" if row else c) if c in stored.columns else F.lit(None)
+                           for c in ("price", "discounted_price"))
+        return F.struct(price.cast("decimal(12,3)").alias("price"), discount.cast("decimal(12,3)").alias("discounted_price"))
+
+    first = fact == "snapshot"  # a repeated key counts as in dedupe_snapshots
+    sides = stored.select(*keys, date, (written_first() if first else prices()).alias("stored")).unionByName(
+        landed.select(*keys, date, prices().alias("landed")), allowMissingColumns=True)
+    both = group_rows(sides, *keys, date).agg(
+        (F.min if first else F.max)("stored").alias("stored"), F.max("landed").alias("landed"))
     keys = keys + [None] * (3 - len(keys))
-    return df.select(F.lit(fact).alias("fact"), F.col(date).alias("date"),
-                     *[(F.col(k) if k else F.lit(None).cast("string")).alias(f"key_{i}") for i, k in enumerate(keys)],
-                     F.struct(F.col("price").cast("decimal(12,3)").alias("price"),
-                              discount.cast("decimal(12,3)").alias("discounted_price")).alias(side))
+    return both.select(F.lit(fact).alias("fact"), F.col(date).alias("date"),
+                       *[(F.col(k) if k else F.lit(None).cast("string")).alias(f"key_{i}") for i, k in enumerate(keys)],
+                       F.when(F.col("stored").isNotNull(), prices("stored")).alias("stored"), "landed")
 
 
 def landed_facts(wh: Warehouse, payloads: DataFrame, offers: DataFrame) -> dict[str, DataFrame]:
@@ -102,17 +114,11 @@ def reconcile_facts(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     facts = [("snapshot", ["market", "market_sku", "location"], "snapshot_date", "price_snapshots"),
              ("appliance", ["source", "sku"], "date", "appliance_prices"),
              ("fuel", ["provider", "city", "fuel_type"], "date", "fuel_prices")]
-    sides = None
-    for fact, keys, date, table in facts:
-        stored = wh.read(table)
-        stored = dedupe_snapshots(stored) if fact == "snapshot" else stored
-        both = _fact(stored, fact, keys, date, "stored").unionByName(
-            _fact(landed[table], fact, keys, date, "landed"), allowMissingColumns=True)
-        sides = both if sides is None else sides.unionByName(both)
+    compared = reduce(DataFrame.unionByName, [
+        _compared(wh.read(table), landed[table], fact, keys, date) for fact, keys, date, table in facts])
     state = (F.when(F.col("landed").isNull(), "no_payload").when(F.col("stored").isNull(), "not_stored")
              .when(F.col("stored") == F.col("landed"), "same").otherwise("different"))
-    compared = sides.groupBy("fact", "date", "key_0", "key_1", "key_2").agg(
-        F.max("stored").alias("stored"), F.max("landed").alias("landed")).withColumn("state", state).checkpoint()
+    compared = compared.withColumn("state", state).checkpoint()
     wh.append("unreconciled_facts", compared.where(F.col("state").isin("different", "not_stored")))
     return compared.groupBy("fact", "date").agg(*[
         F.count_if(F.col("state") == s).alias(s) for s in ("same", "different", "not_stored", "no_payload")])
