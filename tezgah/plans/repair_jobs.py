@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tezgah.functions.groups import group_rows
 from tezgah.operators import loaders
 from tezgah.operators.history import written_first
 from tezgah.plans.daily_jobs import landed_facts
@@ -26,8 +27,11 @@ def _within(column: str, start, end):
 
 
 def _paired(stored: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the stored row that counts, how many there are, the landed row and the row to keep."""
-    columns, snapshots = stored.columns, "location" in keys
+    """One row per key: the stored row that counts, how many there are, the landed row and the row to keep.
+
+    These rows are without the key.
+    """
+    columns, snapshots = [c for c in stored.columns if c not in keys], "location" in keys
     order = written_first() if snapshots else F.struct(*[
         F.col(c) for c in ("price", "discounted_price") if c in columns])
     landed = landed.select([F.col(f.name).cast(f.dataType) for f in stored.schema])
@@ -35,7 +39,7 @@ def _paired(stored: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
         landed.select(*keys, F.struct(*columns).alias("new")), allowMissingColumns=True)
     # Reconciliation compares the greatest price where a key without a rule for repeats has several rows.
     old = F.min_by("old", "order") if snapshots else F.max_by("old", "order")
-    pairs = sides.groupBy(*keys).agg(old.alias("old"), F.count("old").alias("copies"), F.max("new").alias("new"))
+    pairs = group_rows(sides, *keys).agg(old.alias("old"), F.count("old").alias("copies"), F.max("new").alias("new")).drop("_hash")
     prices = [c for c in ("price", "discounted_price") if c in columns]
     same = F.lit(True)
     for c in prices:
@@ -73,7 +77,7 @@ def repair_facts(wh: Warehouse, payloads: DataFrame, start=None, end=None) -> Da
                 offers.join(unknown, ["market", "market_sku"], "left_semi"), products.limit(0)))
         # At most one row for each calendar day.
         days = [r[0] for r in pairs.where(F.col("change").isNotNull() | (F.col("copies") > 1)).select(date).distinct().collect()]
-        wh.replace_days(table, pairs.where(F.col(date).isin(days)).select("kept.*"), days)
+        wh.replace_days(table, pairs.where(F.col(date).isin(days)).select(*keys, "kept.*").select(*landed[table].columns), days)
         discount = "discounted_price" in landed[table].columns
         report = changed.select(
             F.lit(fact).alias("fact"), F.col(source).alias("source"), F.col(item).alias("item"),
