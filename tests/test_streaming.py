@@ -63,3 +63,21 @@ def test_payload_stream_survives_a_stop_before_its_load_counts(spark, monkeypatc
     got = sorted(rows(feeds.read_loaded_facts(wh)))
     assert got == sorted(rows(feeds.read_loaded_facts(whole))) and got
     assert {r[0] for r in feeds.read_loaded_runs(wh).select("batch_id").distinct().collect()} == {0, 1}
+
+
+def test_a_load_reads_search_responses_once(spark, monkeypatch):
+    root, plans = data_dir("sf0.001"), []
+    aliases, payloads = read_table(spark, root, "chain_aliases"), read_payloads(spark, root, "search_json")
+    made = gj.runlog.grocery_runs
+
+    def grocery_runs(attempts, checked):
+        runs = made(attempts, checked)
+        plans.append((runs._jdf.queryExecution().optimizedPlan().toString(), sorted(rows(runs), key=repr)))
+        return runs
+
+    monkeypatch.setattr(gj.runlog, "grocery_runs", grocery_runs)
+    gj.ingest_grocery_day(Warehouse(spark, root, tempfile.mkdtemp(prefix="tezgah-wh-")), payloads, aliases)
+    (plan, got), = plans
+    assert "from_json" not in plan
+    want = made(gj.canonical_offers(payloads, aliases), gj.validated_offers(payloads, aliases))
+    assert got == sorted(rows(want), key=repr) and got

@@ -25,10 +25,10 @@ def _new_keys(batch: DataFrame, stored: DataFrame, keys: list[str], null_safe: s
     """Batch rows whose key has no stored row."""
     stored = stored_on_days(stored, date_col, batch_days(batch, date_col))
     s = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
+    # Sorted by a hash first, both sides compare numbers instead of texts that begin alike.
+    cond = F.xxhash64(*[batch[k] for k in keys]) == F.xxhash64(*[s[f"_s_{k}"] for k in keys])
     for k in keys:
-        c = batch[k].eqNullSafe(s[f"_s_{k}"]) if k in null_safe else batch[k] == s[f"_s_{k}"]
-        cond = c if cond is None else cond & c
+        cond &= batch[k].eqNullSafe(s[f"_s_{k}"]) if k in null_safe else batch[k] == s[f"_s_{k}"]
     return batch.join(s, cond, "left_anti")
 
 
