@@ -9,6 +9,7 @@ import pytest
 from conftest import data_dir, rows
 from pyspark.sql import functions as F
 
+from tezgah.operators.history import dedupe_snapshots
 from tezgah.plans import daily_jobs, repair_jobs
 from tezgah.plans.repair_jobs import repair_facts
 from tezgah.sources.tables import read_payloads, read_table
@@ -110,6 +111,6 @@ def test_fuel_drivers_match_plain_means(spark):
 
 def test_keys_are_paired_by_their_hash(spark):
     stored = read_table(spark, data_dir("sf0.001"), "price_snapshots")
-    pairs = repair_jobs._paired(stored, stored, ["market", "market_sku", "location", "snapshot_date"])
+    pairs = repair_jobs._paired(stored, dedupe_snapshots(stored), ["market", "market_sku", "location", "snapshot_date"])
     assert "Sort [_groupingexpression" in pairs._jdf.queryExecution().executedPlan().toString()
     assert pairs.where("change is not null").isEmpty()
