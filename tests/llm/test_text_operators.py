@@ -11,7 +11,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tezgah.llm import byte_bpe, language_id, lm_score, personal_data
+from tezgah.llm import byte_bpe, language_id, lm_score, personal_data, recurrent
 from tezgah.llm.packing import pack
 from tezgah.llm.recurrent import SIDE, WORDS, RecurrentModel
 from tezgah.llm.shingle_join import similar_documents
@@ -259,3 +259,13 @@ def test_model_learns_word_order_from_all_documents(spark):
     scored = lm_score.score_documents(docs, F.col("doc_id") % 7 != 2).where("doc_id % 7 = 2")
     score, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert score > 0.6 * base
+
+
+def test_likelihoods_hold_however_few_words_are_weighed_at_once(monkeypatch):
+    texts, lengths = np.random.default_rng(3).integers(1, WORDS, 120), np.array([70, 0, 1, 49])
+    model = RecurrentModel()
+    whole = model.log_likelihoods(texts, lengths, 0)
+    monkeypatch.setattr(recurrent, "ROWS", 7)
+    assert model.log_likelihoods(texts, lengths, 0) == pytest.approx(whole, rel=1e-5)
+    model.weights["group"][-1] += np.linspace(-300, 300, SIDE, dtype=np.float32)  # far beyond what exp() can hold
+    assert np.isfinite(model.log_likelihoods(texts, lengths, 0)).all()

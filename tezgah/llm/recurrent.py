@@ -17,22 +17,30 @@ SPAN = 32
 """Words over which gradients flow back, and after which state is handed on."""
 LANES = 256
 """Stretches of text learned from side by side, at most."""
+ROWS = 8192
+"""States whose next words are weighed at once, so that the scores stay in the processor's cache."""
 
 
-def _choose(x: np.ndarray, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the picked column of each row of scores, and the slope of its loss; x is used up."""
-    rows = np.arange(len(x))
-    x -= x.max(axis=1, keepdims=True)
-    chosen = x[rows, pick]
+def _choose(x: np.ndarray, pick: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log probability of the picked column of each row of scores; x becomes the slopes of its loss, or is used up."""
+    if max(x.max(), -x.min()) > 60:  # else no power of e is too large or too small to add up
+        x -= x.max(axis=1, keepdims=True)
+    picked = np.arange(len(x)) * x.shape[1] + pick
+    chosen = x.ravel().take(picked)
     np.exp(x, out=x)
-    total = x.sum(axis=1, keepdims=True)
-    x /= total
-    x[rows, pick] -= 1
-    return chosen - np.log(total[:, 0]), x
+    total = x @ np.ones(x.shape[1], x.dtype)
+    if slopes:
+        x /= total[:, None]
+        x.reshape(-1)[picked] -= 1
+    return chosen - np.log(total)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Of an array that is used up."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class RecurrentModel:
@@ -51,64 +59,82 @@ class RecurrentModel:
         self.weights["within"][:, -1] = share - group[:, None]
 
     def _step(self, words: np.ndarray, h: np.ndarray) -> tuple:
+        """The next state of each text after its word, and what led to it."""
+        return tuple(x.T for x in self._advance(self.weights["word"][words].T, h.T))
+
+    def _advance(self, words: np.ndarray, h: np.ndarray) -> tuple:
+        """The same with a column for each text, so that numpy works on long rows; `words` has the words' weights."""
         size = self.hidden
-        a, b = self.weights["word"][words], h @ self.weights["recur"]
-        gates = _sigmoid(a[:, :2 * size] + b[:, :2 * size])
-        keep, use = gates[:, :size], gates[:, size:]
-        new = np.tanh(a[:, 2 * size:] + use * b[:, 2 * size:])
-        return new + keep * (h - new), keep, use, new, b[:, 2 * size:]
-
-    def _output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each target word after states h, and the gradient for h."""
+        mixed = self.weights["recur"].T @ h
+        gates = _sigmoid(words[:2 * size] + mixed[:2 * size])
+        keep, use = gates[:size], gates[size:]
+        new = use * mixed[2 * size:]
+        new += words[2 * size:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= keep
+        after += new
+        return after, keep, use, new, mixed[2 * size:]
+
+    def _output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probability of each target word after states h, and the gradient for h if gradients are wanted."""
         w = self.weights
-        h = np.hstack([h, np.ones((len(h), 1), np.float32)])
-        group, place = target // SIDE, target % SIDE
-        result, delta = _choose(h @ w["group"], group)
-        back = np.zeros_like(h)
-        if grads is not None:
-            grads["group"] += h.T @ delta
-            back += delta @ w["group"].T
+        group = (target // SIDE).astype(np.uint8)
         order = np.argsort(group, kind="stable")
+        group, place = group[order], (target % SIDE)[order]
         ends = np.cumsum(np.bincount(group, minlength=SIDE))
-        sorted_h, place = h[order], place[order]
-        for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
-            if a < b:
-                inside, delta = _choose(sorted_h[a:b] @ w["within"][k], place[a:b])
-                result[order[a:b]] += inside
-                if grads is not None:
-                    grads["within"][k] += sorted_h[a:b].T @ delta
-                    back[order[a:b]] += delta @ w["within"][k].T
-        return result, back[:, :-1]
+        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
+        h = np.hstack([h, np.ones((len(h), 1), np.float32)])[order]
+        outer, inner = h @ w["group"], np.empty((len(h), SIDE), np.float32)
+        for k, rows in parts:
+            np.matmul(h[rows], w["within"][k], out=inner[rows])
+        result = np.empty(len(h), np.float32)
+        result[order] = _choose(outer, group, grads is not None) + _choose(inner, place, grads is not None)
+        if grads is None:
+            return result, None
+        grads["group"] += h.T @ outer
+        back = outer @ w["group"].T
+        for k, rows in parts:
+            grads["within"][k] += h[rows].T @ inner[rows]
+            back[rows] += inner[rows] @ w["within"][k].T
+        into = np.empty((len(h), self.hidden), np.float32)
+        into[order] = back[:, :-1]
+        return result, into
 
     def _gradients(self, words: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[float, dict, np.ndarray]:
         """Loss, its gradients and the last state; word 0 ends a text, so the state starts anew with it."""
         w, size = self.weights, self.hidden
         grads = {k: np.zeros_like(v) for k, v in w.items()}
-        goes_on = (words != 0).astype(np.float32)[:, :, None]
-        kept, states = [], []
-        for now, same in zip(words, goes_on):
-            before = h * same
-            h, *rest = self._step(now, before)
-            kept.append((before, *rest))
-            states.append(h)
-        result, into = self._output(np.concatenate(states), target.ravel(), grads)
-        into = into.reshape(*words.shape, size)
-        dh = np.zeros_like(h)
-        d_word = np.empty((*words.shape, 3 * size), np.float32)
+        goes_on = (words != 0).astype(np.float32)[:, None]
+        h = h.T
+        read = np.ascontiguousarray(w["word"][words].transpose(0, 2, 1))
+        before, keep, use, new, mixed, states = np.empty((6, len(words), *h.shape), np.float32)
+        for t in range(len(words)):
+            np.multiply(h, goes_on[t], out=before[t])
+            h, keep[t], use[t], new[t], mixed[t] = self._advance(read[t], before[t])
+            states[t] = h
+        result, into = self._output(states.transpose(0, 2, 1).reshape(-1, size), target.ravel(), grads)
+        into = np.ascontiguousarray(into.reshape(*words.shape, size).transpose(0, 2, 1))
+        by_new, by_keep, by_use = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), mixed * use * (1 - use)
+        dh, d_word, d_mix = np.zeros(h.shape, np.float32), read, np.empty_like(read)
         for t in reversed(range(len(words))):
-            before, keep, use, new, mixed = kept[t]
-            dh = dh + into[t]
-            d_new = dh * (1 - keep) * (1 - new**2)
-            d_keep = dh * (before - new) * keep * (1 - keep)
-            d_use = d_new * mixed * use * (1 - use)
-            d_word[t] = np.hstack([d_keep, d_use, d_new])
-            d_mix = np.hstack([d_keep, d_use, d_new * use])
-            grads["recur"] += before.T @ d_mix
-            dh = (dh * keep + d_mix @ w["recur"].T) * goes_on[t]
+            dh += into[t]
+            d_keep, d_use, d_new = d_word[t].reshape(3, *h.shape)
+            np.multiply(dh, by_keep[t], out=d_keep)
+            np.multiply(dh, by_new[t], out=d_new)
+            np.multiply(d_new, by_use[t], out=d_use)
+            d_mix[t, :2 * size] = d_word[t, :2 * size]
+            np.multiply(d_new, use[t], out=d_mix[t, 2 * size:])
+            dh *= keep[t]
+            dh += w["recur"] @ d_mix[t]
+            dh *= goes_on[t]
+        grads["recur"] += (before @ d_mix.transpose(0, 2, 1)).sum(axis=0)
         order = np.argsort(words, axis=None, kind="stable")
         found, first = np.unique(words.ravel()[order], return_index=True)
-        grads["word"][found] = np.add.reduceat(d_word.reshape(-1, 3 * size)[order], first)
-        return -float(result.mean()), {k: g / target.size * SPAN for k, g in grads.items()}, h
+        grads["word"][found] = np.add.reduceat(d_word.transpose(0, 2, 1).reshape(-1, 3 * size)[order], first)
+        for g in grads.values():
+            g *= SPAN / target.size
+        return -float(result.mean()), grads, h.T
 
     def fit(self, blocks: Iterable[np.ndarray], rate: float = 0.01) -> int:
         """Learn from every word of blocks of texts laid end to end, each ended by word 0; returns how many.
@@ -129,11 +155,18 @@ class RecurrentModel:
             for at in range(0, shape[1], SPAN):
                 _, grads, h = self._gradients(before[at:at + SPAN], target[at:at + SPAN], h)
                 step += 1
+                pace = rate / (1 + step / 300) / (1 - 0.9**step)
                 for k, g in grads.items():
                     mean[k] += 0.1 * (g - mean[k])
-                    power[k] += 0.01 * (g**2 - power[k])
-                    self.weights[k] -= (rate / (1 + step / 300) * mean[k] / (1 - 0.9**step)
-                                        / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-4)).astype(np.float32)
+                    g *= g
+                    g -= power[k]
+                    g *= 0.01
+                    power[k] += g
+                    change = np.sqrt(power[k] / (1 - 0.99**step))
+                    change += 1e-4
+                    np.divide(mean[k], change, out=change)
+                    change *= pace
+                    self.weights[k] -= change
         return count
 
     def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
@@ -156,6 +189,7 @@ class RecurrentModel:
                 states.append(h)
                 targets.append(now)
                 owners.append(order[:alive])
-            result = self._output(np.concatenate(states), np.concatenate(targets))[0]
-            total += np.bincount(np.concatenate(owners), result, len(total))
+            states, targets = np.concatenate(states), np.concatenate(targets)
+            result = [self._output(states[at:at + ROWS], targets[at:at + ROWS])[0] for at in range(0, len(states), ROWS)]
+            total += np.bincount(np.concatenate(owners), np.concatenate(result), len(total))
         return total
