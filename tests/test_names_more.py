@@ -1,6 +1,7 @@
 """Name matching against all-pairs scoring, branches against a plain reading,
 and the archive and retention runs repeated."""
 
+import datetime as dt
 import json
 import random
 import re
@@ -9,6 +10,7 @@ import time
 
 import pytest
 from conftest import data_dir, rows
+from pyspark.sql import functions as F
 from test_extract import _records, _table
 
 from tezgah.operators import names
@@ -176,3 +178,19 @@ def test_archive_and_purge_twice(spark):
     assert rows(mj.retention_archive_purge(wh, archive_root, as_of="2025-12-31")) == []
     before = wh.read("price_snapshots").count()
     assert before > 0
+
+
+def test_price_gaps_read_the_snapshots_once(spark, tmp_path):
+    day, other = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    rows = [("bereket", "a", "izmir", day, 10), ("bereket", "a", "izmir", day, 20), ("tazecik", "x", "izmir", day, 25),
+            ("tazecik", "x", None, day, 99), ("tazecik", "x", "izmir", other, 30), ("kiler", "a", "izmir", other, 5),
+            ("bereket", "b", "izmir", day, 0), ("bereket", "c", "izmir", day, 3), ("bereket", "d", "izmir", day, 8),
+            ("tazecik", "y", "izmir", day, None), ("tazecik", "a", "izmir", day, 7)]
+    path = str(tmp_path / "snapshots")
+    spark.createDataFrame(rows, "market string, market_sku string, location string, snapshot_date date, price int").write.parquet(path)
+    snapshots = spark.read.parquet(path).withColumn("price", F.col("price").cast("decimal(10,2)"))
+    matches = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", None), ("d", "y")], "market_sku string, match_sku string")
+    gaps = names.cross_chain_price_gaps(matches, snapshots)
+    assert sorted(tuple(r) for r in gaps.collect()) == [
+        ("a", "x", "izmir", day, 20, 25, 25), ("d", "y", "izmir", day, 8, None, None)]
+    assert gaps._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
