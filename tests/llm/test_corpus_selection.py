@@ -126,3 +126,13 @@ def test_removal_equals_a_count_of_all_runs(spark, width):
     got = sorted((tuple(r) for r in remove_repeated_spans(given, width).collect()), key=repr)
     assert got == _expected_removal(docs, width)
     assert remove_repeated_spans(given.limit(0), width).count() == 0
+
+
+def test_audit_reads_common_words_three_times(spark, monkeypatch):
+    readings, count = [], source_audit._count
+    monkeypatch.setattr(source_audit, "_count", lambda *given: readings.append(given) or count(*given))
+    text = "Straßenbahn, straßenbahnhaltestelle\x0bA-b"
+    docs = spark.createDataFrame([("de", "s", text), ("de", "t", text + " rare")], "lang string, source string, text string")
+    found = source_audit.frequent_terms(docs, 2).where("source = 't'").select("term", "uses").collect()
+    assert sorted(map(tuple, found)) == [("a", 1), ("b", 1), ("straßenbahn", 1), ("straßenbahnhaltestelle", 1)]
+    assert len(readings) == 3

@@ -8,7 +8,6 @@ long tail of rare terms is never counted in full.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 from tezgah.llm.storage import stored
 from tezgah.llm.words import text_bytes, word_lists
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
-FIRST = 6
-"""Bytes of the first prefixes; each level doubles them."""
+TERMS = bytes(c if c >= 0x80 or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 0x20 for c in range(256))
+"""What becomes of each byte: A-Z in lower case, and a space for all that is part of no term."""
+FIRST = 8
+"""Bytes of the first prefixes; each level has four times as many, so that most corpora are read three times."""
 SLOTS = 1 << 27
 """Bits that remember frequent prefixes. Prefixes that share a bit are read further together, which costs time only."""
 BLOCK = 1 << 20
@@ -83,7 +83,7 @@ def _count(docs: DataFrame, shared: Broadcast | None, before: int = 0, length: i
                 if lang not in known:
                     known[lang] = _Prefixes(lang, length, before, bits)
                 own = counts.setdefault((lang, source if length is None else None), Counter())
-                words = word_lists(raw.lower(), TERM)
+                words = word_lists(raw.translate(TERMS))
                 if length is None:
                     for part in words:
                         own.update(map(known[lang].__getitem__, part))
@@ -134,7 +134,7 @@ def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
         frequent = shared(heads.where(F.length("term") == length))
         if frequent is None:
             break
-        before, length = length, 2 * length
+        before, length = length, 4 * length
     kept = reduce(DataFrame.union, kept)
     frequent = shared(kept)
     uses = _count(docs if frequent else docs.where("false"), frequent).groupBy("lang", "source", "term").agg(F.sum("n").alias("uses"))

@@ -26,7 +26,7 @@ def word_lists(raw: bytes, word: re.Pattern = SPACED) -> Iterator[list[bytes]]:
         stop = start + SLICE
         rest = word.match(raw, stop)
         stop = rest.end() if rest else stop
-        yield word.findall(raw, start, stop)
+        yield raw[start:stop].split() if word is SPACED else word.findall(raw, start, stop)
         start = stop
 
 
