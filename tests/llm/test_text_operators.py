@@ -11,7 +11,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tezgah.llm import byte_bpe, language_id, lm_score, personal_data, recurrent
+from tezgah.llm import byte_bpe, language_id, lm_score, personal_data, recurrent, word_bpe
 from tezgah.llm.packing import pack
 from tezgah.llm.recurrent import SIDE, WORDS, RecurrentModel
 from tezgah.llm.shingle_join import similar_documents
@@ -103,6 +103,24 @@ def test_word_bpe_equals_the_library():
         assert encoder.encode(text).tolist() == want
 
 
+def test_symbols_after_words_are_encoded_once(monkeypatch):
+    text = "café$$$ red$$$ blue$$$ it's. red's!! x²$$$ a'$$$ red_$ 7$$$ (red)$$$ ÉTÉ&& red"
+    encoder = WordEncoder(WORD_BPE)
+    library, asked = encoder.known.tokenizer, []
+
+    class Asked:
+        def encode(self, text, **options):
+            asked.append(text)
+            return library.encode(text, **options)
+
+    encoder.known.tokenizer = Asked()
+    encoder.encode("café$$$ red$$$ blue$$$")
+    assert asked == ["$$$"]
+    monkeypatch.setattr(word_bpe, "KEPT", 3)
+    for _ in range(3):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once(spark):
     rng = random.Random(2)
     lengths = [min(100, int(rng.lognormvariate(3, 1)) + 1) for _ in range(3000)] + [100] * 20

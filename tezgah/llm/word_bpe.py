@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+import string
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -15,11 +18,13 @@ from tokenizers import Tokenizer
 from tezgah.llm.storage import expect_long_texts
 
 KEPT = 300_000
-"""Words whose ids a task keeps at hand."""
+"""New words after which a task forgets those that it did not meet meanwhile."""
 
 # Byte-level vocabularies write a byte that is no visible character as one of 256, 257 and so on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-_VISIBLE = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+_VISIBLE = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+# An apostrophe can begin a part of a word, as in "it's"; these cannot.
+_SYMBOLS = string.punctuation.replace("'", "").encode()
 
 
 class _Words(dict):
@@ -30,22 +35,32 @@ class _Words(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
+
+    def make_room(self) -> None:
+        """Forget the words that were not met since the last call."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if self._plain(text):
-            letters = text.lower().encode().decode("latin-1").translate(_VISIBLE)
-            ids = [token.id for token in self.model.tokenize(letters)]
-        elif text[-1] in ".," and self._plain(text[:-1]):
-            found = self[word] = self[word[:-1]] + self[word[-1:]]
-            return found
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = self._encode(word)
         if len(word) < 50:
             self[word] = found
         return found
 
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if self._plain(text):
+            letters = text if text.isascii() else codecs.charmap_decode(text.lower().encode(), "strict", _VISIBLE)[0]
+            ids = [token.id for token in self.model.tokenize(letters)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        stem = word.rstrip(_SYMBOLS)
+        if len(stem) < len(word) and self._plain(stem.decode("utf-8", "replace")):
+            return self[stem] + self[word[len(stem):]]
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     @staticmethod
     def _plain(text: str) -> bool:
         """Whether a word is letters only and its normal form is its lower case, letter by letter."""
@@ -67,7 +82,7 @@ class WordEncoder:
     def encode(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit numbers."""
         if len(self.known) > KEPT:
-            self.known.clear()
+            self.known.make_room()
         words = text.encode("utf-8", "replace").lower().split()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
