@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from conftest import data_dir
@@ -17,6 +18,7 @@ from tezgah.llm.recurrent import SIDE, WORDS, RecurrentModel
 from tezgah.llm.shingle_join import similar_documents
 from tezgah.llm.tagger import Tagger
 from tezgah.llm.word_bpe import WordEncoder, token_pieces
+from tezgah.llm.words import lower_words, text_parts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
@@ -250,6 +252,30 @@ def test_state_is_carried_through_whole_texts():
         at += n
 
 
+@pytest.mark.parametrize("size", [1, 40, 10**6])
+def test_words_of_many_texts_at_once(size):
+    texts = [*ODD, "", " A\x0bb\x0c\x1cC\u00a0D\x85", "É É", None, "ends", "begins"]
+    want = [(t or "").encode().lower().split() for t in texts]
+    found = [lower_words(part) for part in text_parts(pa.array(["left out", *texts]).slice(1), size)]
+    assert [w for words, _ in found for w in words.to_pylist()] == [w for words in want for w in words]
+    assert [n for _, counts in found for n in counts] == [len(words) for words in want]
+    assert lower_words(pa.array([], pa.string()))[0].to_pylist() == []
+
+
+@pytest.mark.parametrize("words", [2, 10**6])
+def test_base_scores_hold_however_few_words_are_counted_at_once(spark, monkeypatch, words):
+    monkeypatch.setattr(lm_score, "COUNTED", words)
+    docs = _docs(spark, ["b a b", "B  c\n", None, "a a d"])
+    assert {bytes(w): n for w, n in lm_score.count_words(docs).collect()} == {b"b": 3, b"a": 3, b"c": 1, b"d": 1, b"": 4}
+
+
+def test_batches_are_scored_together():
+    batches = [pa.RecordBatch.from_pydict({"text": ["abcd"] * 10, "k": range(10 * i, 10 * i + 10)}) for i in range(5)]
+    joined = list(lm_score._joined(iter(batches), 2 * batches[0].nbytes))
+    assert [len(b) for b in joined] == [20, 20, 10]
+    assert [k for b in joined for k in b.column(1).to_pylist()] == list(range(50))
+
+
 def test_base_scores(spark):
     texts = ["b a b", "B  c\n", None, "a a d"]
     got = lm_score.score_documents(_docs(spark, texts), F.col("doc_id") < 3).orderBy("doc_id").collect()

@@ -11,18 +11,19 @@ words travel with the model; those of the rest are joined.
 from __future__ import annotations
 
 import copy
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.llm.recurrent import WORDS, RecurrentModel
 from tezgah.llm.storage import expect_long_texts, stored
+from tezgah.llm.words import lower_words, text_parts
 
 HEAD = 200_000
 """Most frequent words whose counts every task has at hand."""
@@ -32,32 +33,50 @@ PIECES = 64
 """Pieces of the weights that are averaged on their own."""
 SLICE = 1_000_000
 """Words scored or learned from at once, about."""
+COUNTED = 4 * SLICE
+"""Words that a task counts together, about."""
+BYTES = 6 * SLICE
+"""Bytes of text cut into words at once, about."""
+SCORED = 2 * BYTES
+"""Bytes of text scored together, about: the more texts advance side by side, the less each word costs."""
 END = b""
 """Stands for the end of a text; no word is empty."""
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words with A-Z in lower case, cut at ASCII white space, and one end."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
-
-
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) over all tokens of docs (text)."""
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+    """(word, n) over all words of docs (text), in lower case, and one end for each text."""
+    def counted(words: list[pa.Array]) -> pa.RecordBatch:
+        found = pa.chunked_array(words, pa.binary()).value_counts()
+        return pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, ends = [], 0, 0
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(tokens(text))
-                if len(seen) > 400_000:
-                    yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-                    seen.clear()
-        if seen:
-            yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
-
-    return (docs.select("text").mapInPandas(tally, "word binary, n long")
+            ends += len(batch)
+            for texts in text_parts(batch.column(0), BYTES):
+                held.append(lower_words(texts)[0])
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield counted(held)
+                    held, size = [], 0
+        yield counted(held)
+        yield pa.RecordBatch.from_pydict({"word": pa.array([END] * (ends > 0), pa.binary()),
+                                          "n": pa.array([ends] * (ends > 0), pa.int64())})
+
+    return (docs.select("text").mapInArrow(tally, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _numbered(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Places in `known` of the words of some texts, with 0 after each text; tokens of each; and all words.
+
+    Words that are not known have the place after the last.
+    """
+    words, counts = lower_words(texts)
+    places = pc.fill_null(pc.index_in(words, value_set=known), len(known)).to_numpy(zero_copy_only=False)
+    return np.insert(places, np.cumsum(counts), 0), counts + 1, words
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` of the words, all those above some count, without ranking the rest."""
     level = F.floor(F.log2("n") * 8)
@@ -70,35 +89,42 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def train(model: RecurrentModel, docs: DataFrame, known: dict[bytes, int]) -> int:
-    """Train the model once on each document of docs (text); returns how many words it has read."""
+    """Train the model once on each document of docs (text); returns how many words it has read.
+
+    `known` numbers the words that the model tells apart from 0 on, END first.
+    """
     part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS))
     return sum(_train_round(model, docs.where(part == k), known, 0.01 / (1 + k)) for k in range(ROUNDS))
 
 
 def _train_round(model: RecurrentModel, docs: DataFrame, known: dict[bytes, int], rate: float) -> int:
-    shared = docs.sparkSession.sparkContext.broadcast((model, known))
+    words = pa.array(sorted(known, key=known.get), pa.binary())
+    shared = docs.sparkSession.sparkContext.broadcast((model, words))
 
-    def blocks(batches: Iterator[pd.DataFrame], known: dict[bytes, int]) -> Iterator[np.ndarray]:
+    def blocks(batches: Iterator[pa.RecordBatch], known: pa.Array) -> Iterator[np.ndarray]:
         held, size = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                words = tokens(text)
-                held.append(np.fromiter(map(known.get, words, repeat(WORDS - 1)), np.int16, len(words)))
-                size += len(words)
-                if size >= SLICE:
-                    yield np.concatenate(held)
-                    held, size = [], 0
-        if held:
+            for texts in text_parts(batch.column(0), BYTES):
+                ids, lengths, _ = _numbered(texts, known)
+                ids = np.where(ids < len(known), ids, WORDS - 1).astype(np.int16)
+                ends, start = np.cumsum(lengths), 0
+                while (last := np.searchsorted(ends, start + SLICE - size)) < len(ends):
+                    yield np.concatenate([*held, ids[start:ends[last]]])
+                    held, size, start = [], 0, ends[last]
+                held.append(ids[start:])
+                size += len(held[-1])
+        if size:
             yield np.concatenate(held)
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, known = shared.value
         own = copy.deepcopy(start)
         words = own.fit(blocks(batches, known), rate)
         if words:
             weights = np.concatenate([w.ravel() for w in own.weights.values()])
-            yield pd.DataFrame({"piece": range(PIECES), "task": TaskContext.get().partitionId(), "words": words,
-                                "weights": np.array_split(weights, PIECES)})
+            yield pa.RecordBatch.from_pandas(pd.DataFrame({
+                "piece": np.arange(PIECES, dtype=np.int32), "task": np.int32(TaskContext.get().partitionId()),
+                "words": words, "weights": np.array_split(weights, PIECES)}), preserve_index=False)
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("task")
@@ -106,7 +132,7 @@ def _train_round(model: RecurrentModel, docs: DataFrame, known: dict[bytes, int]
         return rows.iloc[:1].assign(words=rows["words"].sum(), weights=[weights.astype(np.float32)])
 
     schema = "piece int, task int, words long, weights array<float>"
-    found = (docs.select("text").mapInPandas(learn, schema).groupBy("piece").applyInPandas(average, schema)
+    found = (docs.select("text").mapInArrow(learn, schema).groupBy("piece").applyInPandas(average, schema)
              .toPandas().sort_values("piece"))
     if not len(found):
         return 0
@@ -136,65 +162,67 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ends = counts.where(F.col("word") == F.lit(END)).select("n").first()
     ends = ends[0] if ends else 0
     head = _most_frequent(counts.where(F.col("word") != F.lit(END)), HEAD).orderBy(F.desc("n"), "word").toPandas()
-    number = {END: 0} | {bytes(w): k for k, w in enumerate(head["word"], 1)}
+    known = [END, *map(bytes, head["word"])]
     seen = np.array([ends, *head["n"], 0], np.int64)
     frequent = np.zeros(WORDS)
     frequent[:min(len(seen), WORDS) - 1] = seen[:-1][:WORDS - 1]
     frequent[-1] = total - frequent.sum()
     model = RecurrentModel()
     model.start(frequent)
-    train(model, learn, {w: k for w, k in number.items() if k < WORDS - 1})
+    train(model, learn, {w: k for k, w in enumerate(known[:WORDS - 1])})
     others = np.log10(frequent[-1] + max(0, distinct - (WORDS - 1)) + 1)
-    shared = spark.sparkContext.broadcast((number, seen, model))
+    shared = spark.sparkContext.broadcast((pa.array(known, pa.binary()), seen, model))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, seen, model = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen, model = shared.value
         gain = np.log10(seen + 1.0)
-        part, row = TaskContext.get().partitionId() << 40, 0
-        for batch in batches:
-            size, first = 0, 0
-            for last, text in enumerate(batch["text"], 1):
-                size += len(text or "") // 6 + 1
-                if size >= SLICE or last == len(batch):
-                    found = _score(batch["text"].iloc[first:last], number, gain, seen, model)
-                    found.insert(0, "row", np.arange(part + row, part + row + last - first))
-                    found.insert(0, "doc_id", batch["doc_id"].iloc[first:last].to_numpy())
-                    yield found
-                    row, size, first = row + last - first, 0, last
-
-    table = stored(docs.select("doc_id", "text").mapInPandas(
+        row = TaskContext.get().partitionId() << 40
+        for batch in _joined(batches, SCORED):
+            first = 0
+            for texts in text_parts(batch.column(1), 2 * SCORED):
+                found = {"doc_id": batch.column(0).slice(first, len(texts)), "row": np.arange(row, row + len(texts))}
+                yield pa.RecordBatch.from_pydict(found | _score(texts, known, gain, seen, model))
+                row, first = row + len(texts), first + len(texts)
+
+    table = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, row long, n_tokens long, n_known long, gain double, others long, "
                "others_gain double, model double, rare array<binary>"), "scored-documents")
     rare = table.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     rare = (rare.join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more_gain")))
-    known, gain = F.coalesce("more", F.lit(0)), F.coalesce("more_gain", F.lit(0.0))
+    more, gain = F.coalesce("more", F.lit(0)), F.coalesce("more_gain", F.lit(0.0))
     return table.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"),
+        "doc_id", "n_tokens", (F.col("n_known") + more).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("gain") + gain - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
         (F.col("model") + F.col("others_gain") + gain - F.col("others") * float(others)).alias("score"))
 
 
-def _score(texts: pd.Series, number: dict, gain: np.ndarray, seen: np.ndarray,
-           model: RecurrentModel) -> pd.DataFrame:
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `size` bytes or more."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _score(texts: pa.Array, known: pa.Array, gain: np.ndarray, seen: np.ndarray, model: RecurrentModel) -> dict:
     """What can be said of some texts without the counts of rare words, and those words."""
-    missing, parts, rare = len(seen) - 1, [], []
-    for text in texts:
-        words = tokens(text)
-        ids = np.fromiter(map(number.get, words, repeat(missing)), np.int64, len(words))
-        parts.append(ids)
-        rare.append([words[i] for i in np.flatnonzero(ids == missing)])
-    lengths = np.array([len(p) for p in parts])
-    ids = np.concatenate(parts)
-    owner = np.repeat(np.arange(len(parts)), lengths)
+    ids, lengths, words = _numbered(texts, known)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
     symbols = np.minimum(ids, WORDS - 1)
-    other = symbols == WORDS - 1
+    other, missing = symbols == WORDS - 1, ids == len(known)
 
     def add(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owner, values, len(parts))
+        return np.bincount(owner, values, len(lengths))
 
-    return pd.DataFrame({
+    rare = pa.array(np.delete(missing, np.cumsum(lengths) - 1))
+    return {
         "n_tokens": lengths, "n_known": add(seen[ids] > 0).astype(np.int64), "gain": add(gain[ids]),
         "others": add(other).astype(np.int64), "others_gain": add(gain[ids] * other),
-        "model": model.log_likelihoods(symbols, lengths, 0) / np.log(10), "rare": rare})
+        "model": model.log_likelihoods(symbols, lengths, 0) / np.log(10),
+        "rare": pa.ListArray.from_arrays(np.cumsum([0, *add(missing)], dtype=np.int32), words.filter(rare))}

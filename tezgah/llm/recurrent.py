@@ -17,8 +17,10 @@ SPAN = 32
 """Words over which gradients flow back, and after which state is handed on."""
 LANES = 256
 """Stretches of text learned from side by side, at most."""
-ROWS = 8192
+ROWS = 2048
 """States whose next words are weighed at once, so that the scores stay in the processor's cache."""
+PART = 16384
+"""Weights changed at once, for the same reason."""
 
 
 def _choose(x: np.ndarray, pick: np.ndarray, slopes: bool) -> np.ndarray:
@@ -37,10 +39,11 @@ def _choose(x: np.ndarray, pick: np.ndarray, slopes: bool) -> np.ndarray:
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     """Of an array that is used up."""
-    np.negative(x, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 class RecurrentModel:
@@ -78,25 +81,34 @@ class RecurrentModel:
 
     def _output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each target word after states h, and the gradient for h if gradients are wanted."""
-        w = self.weights
+        w, slopes = self.weights, grads is not None
         group = (target // SIDE).astype(np.uint8)
         order = np.argsort(group, kind="stable")
         group, place = group[order], (target % SIDE)[order]
-        ends = np.cumsum(np.bincount(group, minlength=SIDE))
-        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
+        ends = np.cumsum(np.bincount(group, minlength=SIDE)).tolist()
         h = np.hstack([h, np.ones((len(h), 1), np.float32)])[order]
-        outer, inner = h @ w["group"], np.empty((len(h), SIDE), np.float32)
-        for k, rows in parts:
-            np.matmul(h[rows], w["within"][k], out=inner[rows])
-        result = np.empty(len(h), np.float32)
-        result[order] = _choose(outer, group, grads is not None) + _choose(inner, place, grads is not None)
-        if grads is None:
+        chosen, back = np.empty(len(h), np.float32), np.empty_like(h) if slopes else None
+        space = np.empty((2, min(ROWS, len(h)), SIDE), np.float32)
+        for at in range(0, len(h), ROWS):
+            stop = min(at + ROWS, len(h))
+            here, (outer, inner) = h[at:stop], space[:, :stop - at]
+            parts = [(k, slice(max(ends[k - 1] if k else 0, at) - at, min(ends[k], stop) - at))
+                     for k in range(group[at], group[stop - 1] + 1)]
+            np.matmul(here, w["group"], out=outer)
+            for k, rows in parts:
+                np.matmul(here[rows], w["within"][k], out=inner[rows])
+            chosen[at:stop] = _choose(outer, group[at:stop], slopes)
+            chosen[at:stop] += _choose(inner, place[at:stop], slopes)
+            if slopes:
+                grads["group"] += here.T @ outer
+                into = np.matmul(outer, w["group"].T, out=back[at:stop])
+                for k, rows in parts:
+                    grads["within"][k] += here[rows].T @ inner[rows]
+                    into[rows] += inner[rows] @ w["within"][k].T
+        result = np.empty_like(chosen)
+        result[order] = chosen
+        if not slopes:
             return result, None
-        grads["group"] += h.T @ outer
-        back = outer @ w["group"].T
-        for k, rows in parts:
-            grads["within"][k] += h[rows].T @ inner[rows]
-            back[rows] += inner[rows] @ w["within"][k].T
         into = np.empty((len(h), self.hidden), np.float32)
         into[order] = back[:, :-1]
         return result, into
@@ -129,9 +141,11 @@ class RecurrentModel:
             dh += w["recur"] @ d_mix[t]
             dh *= goes_on[t]
         grads["recur"] += (before @ d_mix.transpose(0, 2, 1)).sum(axis=0)
-        order = np.argsort(words, axis=None, kind="stable")
-        found, first = np.unique(words.ravel()[order], return_index=True)
-        grads["word"][found] = np.add.reduceat(d_word.transpose(0, 2, 1).reshape(-1, 3 * size)[order], first)
+        flat = words.ravel().astype(np.intp)
+        by_unit = np.empty((3 * size, WORDS), np.float32)
+        for k in range(3 * size):
+            by_unit[k] = np.bincount(flat, d_word[:, k].ravel(), WORDS)
+        grads["word"][:] = by_unit.T
         for g in grads.values():
             g *= SPAN / target.size
         return -float(result.mean()), grads, h.T
@@ -141,8 +155,9 @@ class RecurrentModel:
 
         A block is cut into stretches that are read side by side, each with its own state.
         """
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        power = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        parts = [(k, slice(at, at + PART)) for k, w in self.weights.items() for at in range(0, w.size, PART)]
+        weights = [self.weights[k].reshape(-1)[part] for k, part in parts]
+        mean, power = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
         step, count = 0, 0
         for words in blocks:
             count += len(words)
@@ -156,17 +171,18 @@ class RecurrentModel:
                 _, grads, h = self._gradients(before[at:at + SPAN], target[at:at + SPAN], h)
                 step += 1
                 pace = rate / (1 + step / 300) / (1 - 0.9**step)
-                for k, g in grads.items():
-                    mean[k] += 0.1 * (g - mean[k])
+                for (k, part), w, m, p in zip(parts, weights, mean, power):
+                    g = grads[k].reshape(-1)[part]
+                    m += 0.1 * (g - m)
                     g *= g
-                    g -= power[k]
+                    g -= p
                     g *= 0.01
-                    power[k] += g
-                    change = np.sqrt(power[k] / (1 - 0.99**step))
+                    p += g
+                    change = np.sqrt(p / (1 - 0.99**step))
                     change += 1e-4
-                    np.divide(mean[k], change, out=change)
+                    np.divide(m, change, out=change)
                     change *= pace
-                    self.weights[k] -= change
+                    w -= change
         return count
 
     def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
@@ -175,21 +191,21 @@ class RecurrentModel:
         All texts advance together, SPAN words at a time, and keep their state.
         """
         total = np.zeros(len(lengths))
+        read = np.ascontiguousarray(self.weights["word"].T)
         order = np.argsort(-lengths, kind="stable")
         begin, left = (np.cumsum(lengths) - lengths)[order], lengths[order]
         alive = int((left > 0).sum())
-        h = np.zeros((alive, self.hidden), np.float32)
+        h = np.zeros((self.hidden, alive), np.float32)
         now = np.full(alive, first, words.dtype)
         for start in range(0, int(left[0]) if len(left) else 0, SPAN):
             states, targets, owners = [], [], []
             for t in range(start, min(start + SPAN, int(left[0]))):
                 alive = int(np.searchsorted(-left, -t, side="left"))
-                h = self._step(now[:alive], h[:alive])[0]
+                h = self._advance(read.take(now[:alive], axis=1), h[:, :alive])[0]
                 now = words[begin[:alive] + t]
-                states.append(h)
+                states.append(h.T)
                 targets.append(now)
                 owners.append(order[:alive])
-            states, targets = np.concatenate(states), np.concatenate(targets)
-            result = [self._output(states[at:at + ROWS], targets[at:at + ROWS])[0] for at in range(0, len(states), ROWS)]
-            total += np.bincount(np.concatenate(owners), np.concatenate(result), len(total))
+            result = self._output(np.concatenate(states), np.concatenate(targets))[0]
+            total += np.bincount(np.concatenate(owners), result, len(total))
         return total
